@@ -121,3 +121,16 @@ def read_landing(spark: SparkSession, path: str, table: str) -> DataFrame:
 def outcomes_frame(spark: SparkSession, outcomes: list[LoadOutcome]) -> DataFrame:
     return spark.createDataFrame([(o.table, o.action, o.rows_after) for o in outcomes],
                                  "table string, action string, rows_after bigint")
+
+
+def rows_to_insert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Incoming rows whose non-NULL key the target lacks, one whole row per key."""
+    keys = target.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull())
+    new = incoming.where(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("__key"), "left_anti")
+    return new.dropDuplicates([key]).select(*target.columns)
+
+
+def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The target after an insert that skips conflicting keys: target rows
+    are never updated, and inserting the same rows again adds nothing."""
+    return target.unionByName(rows_to_insert(target, incoming, key))

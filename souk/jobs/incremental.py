@@ -5,7 +5,8 @@ into the staged orders and lines: the winner over (old winner + new rows)
 is the winner over all rows, because the version order is total. Only fact
 rows of changed orders or changed lines are recomputed; all other fact rows
 are kept as they are. The day's key sets are small, so the joins against
-the large staged tables are semi and anti joins on broadcast-checked keys.
+the large staged tables are semi and anti joins that adaptive execution
+broadcasts from their measured size.
 Merging the same day twice changes nothing.
 """
 
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.dates import ntz_literal
-from souk.operators.joins import broadcast_if_small
 from souk.warehouse import marts, staging
 
 
@@ -46,7 +46,7 @@ def loads_before(raw: DataFrame, end: dt.datetime) -> DataFrame:
 
 
 def _keys(df: DataFrame, key: str, alias: str) -> DataFrame:
-    return broadcast_if_small(df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct())
+    return df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
 def merge_day(stg_orders: DataFrame, stg_order_items: DataFrame, fact: DataFrame, stg_products: DataFrame,

@@ -1,4 +1,13 @@
-"""Join helpers: size-checked broadcast, lookups, semi and anti joins."""
+"""Join helpers: size-checked broadcast, lookups, semi and anti joins.
+
+Dimension joins carry no hint by default: Catalyst broadcasts a side whose
+estimated size (from file sizes and statistics) is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans
+from measured shuffle sizes, switching to a broadcast or splitting skewed
+partitions of a hot key. ``broadcast_if_small`` is the explicit variant for
+inputs without reliable statistics: it counts at most ``max_rows + 1`` rows
+before promising a broadcast.
+"""
 
 from __future__ import annotations
 
@@ -22,14 +31,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
-           columns: Sequence[str], how: str = "left") -> DataFrame:
+           columns: Sequence[str], how: str = "left", broadcast: bool = False) -> DataFrame:
     """Add ``columns`` of the dimension row whose key equals the left row's.
 
     The dimension key must be unique, so the left side keeps its row count in a
-    left join. NULL keys never match.
+    left join. NULL keys never match. ``broadcast`` forces a broadcast of a
+    dimension known to be small.
     """
     right = dim.select(F.col(dim_key).alias("__lookup_key"), *columns)
-    joined = left.join(broadcast_if_small(right), left[left_key] == right["__lookup_key"], how)
+    if broadcast:
+        right = F.broadcast(right)
+    joined = left.join(right, left[left_key] == right["__lookup_key"], how)
     return joined.drop("__lookup_key")
 
 

@@ -85,19 +85,41 @@ class WarehouseStore:
 
     # -- views ---------------------------------------------------------------------
 
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(p)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def publish_view(self, name: str, sql: str) -> DataFrame:
-        """Store ``sql`` as the view's newest version and register it."""
+        """Store ``sql`` as the view's newest version and register it.
+
+        The text is written first and the success marker last, so a reader
+        never takes a half-written definition.
+        """
         path = f"{self.root}/views/{name}/{_build_id()}"
-        self.spark.createDataFrame([(sql,)], "sql string").coalesce(1).write.text(path)
+        self._write_text(f"{path}/view.sql", sql)
+        self._write_text(f"{path}/{SUCCESS}", "")
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
         return self.spark.table(name)
 
     def view(self, name: str) -> DataFrame:
-        """The published view, registered from its stored text if needed."""
+        """The published view, registered from its stored text."""
         builds = self.complete_builds(f"{self.root}/views/{name}")
         if not builds:
             raise KeyError(f"view {name} was never published in {self.root}")
-        sql = self.spark.read.text(builds[-1], wholetext=True).first()[0]
+        sql = self._read_text(f"{builds[-1]}/view.sql")
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
         return self.spark.table(name)
 

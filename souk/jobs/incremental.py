@@ -1,34 +1,26 @@
-"""Merging one day's landing loads into staging and the fact.
-
-Instead of rebuilding from every load, the day's new rows are merged by key
-into the staged orders and lines: the winner over (old winner + new rows)
-is the winner over all rows, because the version order is total. Only fact
-rows of changed orders or changed lines are recomputed; all other fact rows
-are kept as they are. The day's key sets are small, so the joins against
-the large staged tables are semi and anti joins that adaptive execution
-broadcasts from their measured size.
-Merging the same day twice changes nothing.
+"""Merging one day's landing loads into the stored staging and fact tables.
+
+Instead of rebuilding from every load, the day's valid versions are merged
+by key into the staged orders and lines: the winner over (old winner + the
+day's versions) is the winner over all versions, because the version order
+is total. Staged rows of keys the day does not touch are kept as they are,
+so only the touched keys are shuffled and decided again. Only fact rows of
+changed lines, or of lines of changed orders, are recomputed. The day's key
+sets are small; adaptive execution broadcasts them from their measured
+size. Merging the same day twice changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.dates import ntz_literal
+from souk.sinks.store import WarehouseStore
 from souk.warehouse import marts, staging
 
 
-@dataclass
-class Merged:
-    stg_orders: DataFrame
-    stg_order_items: DataFrame
-    fact_orders: DataFrame
-
-
 def day_window(stamp: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime.combine(stamp.date(), dt.time())
     return start, start + dt.timedelta(days=1)
@@ -49,39 +41,72 @@ def _keys(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def merge_day(stg_orders: DataFrame, stg_order_items: DataFrame, fact: DataFrame, stg_products: DataFrame,
-              day_orders: DataFrame, day_items: DataFrame) -> Merged:
-    """Upsert one day's landing rows into staging and the fact."""
-    # The staging rules applied to the day's rows alone keep only valid
-    # versions; merging them with the current winners gives the new winners.
-    new_orders = staging.stg_orders(stg_orders.unionByName(day_orders))
-    items_in = stg_order_items.drop("line_total").unionByName(day_items)
-    new_items = staging.stg_order_items(items_in)
-
-    valid_orders = staging.stg_orders(day_orders)
-    valid_items = staging.stg_order_items(day_items)
-    changed_orders = _keys(valid_orders, "order_id", "__o")
-    changed_items = _keys(valid_items, "item_id", "__i")
-
-    kept = (fact.join(changed_items, fact["item_id"] == changed_items["__i"], "left_anti")
-            .join(changed_orders, fact["order_id"] == changed_orders["__o"], "left_anti"))
-    by_item = new_items.join(changed_items, new_items["item_id"] == changed_items["__i"], "left_semi")
-    by_order = new_items.join(changed_orders, new_items["order_id"] == changed_orders["__o"], "left_semi")
-    candidates = by_item.unionByName(by_order).dropDuplicates(["item_id"])
-    recomputed = marts.fact_orders(candidates, new_orders, stg_products)
-    return Merged(new_orders, new_items, kept.unionByName(recomputed))
-
-
-def refresh_fact(raw_orders: DataFrame, raw_order_items: DataFrame, stg_products: DataFrame,
-                 stamp: dt.datetime) -> Merged:
-    """Staging and fact as of the end of ``stamp``'s day, built by merging
-    that day's loads into the state left by all earlier days."""
+def _split(df: DataFrame, key: str, keys: DataFrame, alias: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is not in ``keys``, and rows whose key is.
+
+    One left join against the distinct keys flags the touched rows and both
+    parts are filtered from it, so the large side is joined once.
+    """
+    hits = keys.select(F.col(alias).alias(alias), F.lit(True).alias("__hit"))
+    flagged = df.join(hits, F.col(key) == F.col(alias), "left").drop(alias)
+    untouched = flagged.where(F.col("__hit").isNull()).drop("__hit")
+    touched = flagged.where(F.col("__hit").isNotNull()).drop("__hit")
+    return untouched, touched
+
+
+def merge_day(store: WarehouseStore, stg_products: DataFrame, day_orders: DataFrame,
+              day_items: DataFrame) -> None:
+    """Upsert one day's landing rows into the stored staging and fact tables.
+
+    Staged rows of keys the day does not touch are kept as they are; only the
+    touched keys are decided again, over their staged winner and the day's
+    valid versions. Fact rows are recomputed for changed lines and for every
+    line of a changed order. Each step writes a new build of its table before
+    the next step reads it, so every plan reads stored inputs (lineage is cut
+    at each table) and a failed step can be rerun alone.
+    """
+    day_order_winners = staging.stg_orders(day_orders)
+    day_item_winners = staging.stg_order_items(day_items)
+    store.write_table("day_orders", day_order_winners)
+    store.write_table("day_order_items", day_item_winners)
+    day_order_winners, day_item_winners = store.table("day_orders"), store.table("day_order_items")
+    changed_orders = _keys(day_order_winners, "order_id", "__o")
+    changed_items = _keys(day_item_winners, "item_id", "__i")
+
+    orders_kept, orders_touched = _split(store.table("stg_orders"), "order_id", changed_orders, "__o")
+    store.write_table("stg_orders", orders_kept.unionByName(
+        staging.stg_orders(orders_touched.unionByName(day_order_winners))))
+
+    items_kept, items_touched = _split(store.table("stg_order_items"), "item_id", changed_items, "__i")
+    store.write_table("stg_order_items", items_kept.unionByName(staging.stg_order_items(
+        items_touched.drop("line_total").unionByName(day_item_winners.drop("line_total")))))
+
+    new_items = store.table("stg_order_items")
+    flagged = new_items.join(changed_items.select(F.col("__i"), F.lit(True).alias("__item_hit")),
+                             F.col("item_id") == F.col("__i"), "left").drop("__i")
+    flagged = flagged.join(changed_orders.select(F.col("__o"), F.lit(True).alias("__order_hit")),
+                           F.col("order_id") == F.col("__o"), "left").drop("__o")
+    candidates = flagged.where(F.col("__item_hit").isNotNull() | F.col("__order_hit").isNotNull()) \
+        .drop("__item_hit", "__order_hit")
+    fact_kept, _ = _split(store.table("fact_orders"), "item_id", changed_items, "__i")
+    fact_kept, _ = _split(fact_kept, "order_id", changed_orders, "__o")
+    recomputed = marts.fact_orders(candidates, store.table("stg_orders"), stg_products)
+    store.write_table("fact_orders", fact_kept.unionByName(recomputed))
+
+
+def refresh_fact(store: WarehouseStore, raw_orders: DataFrame, raw_order_items: DataFrame,
+                 stg_products: DataFrame, stamp: dt.datetime) -> None:
+    """Store staging and fact as of the end of ``stamp``'s day: build the
+    state left by all earlier days, then merge that day's loads into it."""
     start, end = day_window(stamp)
     base_orders = staging.stg_orders(loads_before(raw_orders, start))
     base_items = staging.stg_order_items(loads_before(raw_order_items, start))
-    base_fact = marts.fact_orders(base_items, base_orders, stg_products)
-    return merge_day(base_orders, base_items, base_fact, stg_products,
-                     loads_between(raw_orders, start, end), loads_between(raw_order_items, start, end))
+    store.write_table("stg_orders", base_orders)
+    store.write_table("stg_order_items", base_items)
+    store.write_table("fact_orders", marts.fact_orders(store.table("stg_order_items"), store.table("stg_orders"),
+                                                       stg_products))
+    merge_day(store, stg_products, loads_between(raw_orders, start, end),
+              loads_between(raw_order_items, start, end))
 
 
 def latest_stamp(raw_orders: DataFrame) -> dt.datetime:

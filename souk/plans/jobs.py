@@ -92,9 +92,6 @@ def incremental_fact_refresh(spark: SparkSession, folder: str, stamp: str | None
     products = staging.stg_products(source_table(spark, folder, "products"),
                                     source_table(spark, folder, "categories"))
     at = dt.datetime.fromisoformat(stamp) if stamp else incremental.latest_stamp(raw_orders)
-    merged = incremental.refresh_fact(raw_orders, raw_items, products, at)
     store = WarehouseStore(spark, fresh_dir(spark, "refresh"))
-    store.write_table("stg_orders", merged.stg_orders)
-    store.write_table("stg_order_items", merged.stg_order_items)
-    store.write_table("fact_orders", merged.fact_orders)
+    incremental.refresh_fact(store, raw_orders, raw_items, products, at)
     return store.table("fact_orders")

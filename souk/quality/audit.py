@@ -86,10 +86,11 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             parts.append(rows)
     for child, column, parent, field in FOREIGN_KEYS:
         keys = tables[parent].select(F.col(field).alias("__p")).where(F.col("__p").isNotNull()).distinct()
-        orphans = tables[child].select(column).where(F.col(column).isNotNull()) \
-            .join(keys, F.col(column) == F.col("__p"), "left_anti")
-        parts.append(orphans.agg(_entry("foreign_key", child, column, F.count(F.lit(1))).alias("e"))
-                     .select("e.*"))
+        per_key = tables[child].where(F.col(column).isNotNull()).groupBy(column).agg(
+            F.count(F.lit(1)).alias("__rows"))
+        orphans = per_key.join(keys, F.col(column) == F.col("__p"), "left_anti")
+        parts.append(orphans.agg(_entry("foreign_key", child, column,
+                                        F.coalesce(F.sum("__rows"), F.lit(0))).alias("e")).select("e.*"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -59,11 +59,15 @@ def rejected_values(model: DataFrame, column: str, accepted: Sequence[str]) -> D
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """One row: child rows whose non-NULL key matches no parent row."""
+    """One row: child rows whose non-NULL key matches no parent row.
+
+    Child rows are first counted per key (a partial aggregate, so a hot key
+    collapses in every map task); the anti join then compares distinct keys.
+    """
     keys = parent.select(F.col(field).alias("__parent")).where(F.col("__parent").isNotNull()).distinct()
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("__parent"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures"))
+    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    orphans = per_key.join(keys, F.col(column) == F.col("__parent"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("failures"))
 
 
 def relationship_counts(child: DataFrame, links: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:

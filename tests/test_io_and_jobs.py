@@ -160,14 +160,15 @@ def test_incremental_merge_equals_full_build_and_is_idempotent(spark, small_dir)
                                     spark.read.parquet(table_path(small_dir, "src_categories")))
     stamp = dt.datetime(2025, 6, 15, 1, 0)
     start, end = incremental.day_window(stamp)
-    merged = incremental.refresh_fact(raw_o, raw_i, products, stamp)
+    store = WarehouseStore(spark, scratch())
+    incremental.refresh_fact(store, raw_o, raw_i, products, stamp)
     full = marts.fact_orders(staging.stg_order_items(incremental.loads_before(raw_i, end)),
                              staging.stg_orders(incremental.loads_before(raw_o, end)), products)
-    assert sorted(merged.fact_orders.collect()) == sorted(full.collect())
-    again = incremental.merge_day(merged.stg_orders, merged.stg_order_items, merged.fact_orders, products,
-                                  incremental.loads_between(raw_o, start, end),
-                                  incremental.loads_between(raw_i, start, end))
-    assert sorted(again.fact_orders.collect()) == sorted(full.collect())
+    want = sorted(full.collect())
+    assert sorted(store.table("fact_orders").collect()) == want
+    incremental.merge_day(store, products, incremental.loads_between(raw_o, start, end),
+                          incremental.loads_between(raw_i, start, end))
+    assert sorted(store.table("fact_orders").collect()) == want
 
 
 def test_results_do_not_depend_on_partition_count(spark, small_dir):

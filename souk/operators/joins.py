@@ -1,12 +1,14 @@
 """Join helpers: size-checked broadcast, lookups, semi and anti joins.
 
-Dimension joins carry no hint by default: Catalyst broadcasts a side whose
-estimated size (from file sizes and statistics) is below
-``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans
-from measured shuffle sizes, switching to a broadcast or splitting skewed
-partitions of a hot key. ``broadcast_if_small`` is the explicit variant for
-inputs without reliable statistics: it counts at most ``max_rows + 1`` rows
-before promising a broadcast.
+Catalyst broadcasts a side whose estimated size is below
+``spark.sql.autoBroadcastJoinThreshold``, but without cost-based statistics
+it estimates a join's size as the product of its inputs, so a dimension that
+is itself a join (products with their category names) never looks small.
+Dimension-sized lookups therefore go through ``broadcast_if_small``: it
+counts at most ``max_rows + 1`` rows of the dimension and promises a
+broadcast only below the bound; a larger dimension takes a shuffle join, in
+which adaptive execution splits the partition of a hot key (the best-selling
+product carries about a tenth of all lines).
 """
 
 from __future__ import annotations
@@ -35,12 +37,12 @@ def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
     """Add ``columns`` of the dimension row whose key equals the left row's.
 
     The dimension key must be unique, so the left side keeps its row count in a
-    left join. NULL keys never match. ``broadcast`` forces a broadcast of a
-    dimension known to be small.
+    left join. NULL keys never match. The dimension is broadcast after a
+    size check (``broadcast=True`` skips the check for a dimension whose
+    size is bounded by construction, such as the calendar).
     """
     right = dim.select(F.col(dim_key).alias("__lookup_key"), *columns)
-    if broadcast:
-        right = F.broadcast(right)
+    right = F.broadcast(right) if broadcast else broadcast_if_small(right)
     joined = left.join(right, left[left_key] == right["__lookup_key"], how)
     return joined.drop("__lookup_key")
 

@@ -34,7 +34,7 @@ FOREIGN_KEYS = [
 ]
 
 
-def _checks() -> dict[str, list[tuple[str, Column]]]:
+def _check_constraints() -> dict[str, list[tuple[str, Column]]]:
     """CHECK constraints as "row breaks the rule" predicates; NULL passes."""
     return {
         "sellers": [("rating", ~F.col("rating").between(1.0, 5.0))],
@@ -52,7 +52,7 @@ def _entry(kind: str, table: str, column: str, count: Column) -> Column:
 
 def _row_rules(table: str, df: DataFrame) -> DataFrame | None:
     rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
-    rules += [("check", c, pred) for c, pred in _checks().get(table, [])]
+    rules += [("check", c, pred) for c, pred in _check_constraints().get(table, [])]
     if not rules:
         return None
     totals = df.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"r{i}")

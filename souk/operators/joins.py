@@ -33,16 +33,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
-           columns: Sequence[str], how: str = "left", broadcast: bool = False) -> DataFrame:
+           columns: Sequence[str], how: str = "left", broadcast: bool = False,
+           size_check: bool = True) -> DataFrame:
     """Add ``columns`` of the dimension row whose key equals the left row's.
 
     The dimension key must be unique, so the left side keeps its row count in a
     left join. NULL keys never match. The dimension is broadcast after a
     size check (``broadcast=True`` skips the check for a dimension whose
-    size is bounded by construction, such as the calendar).
+    size is bounded by construction, such as the calendar). A dimension read
+    straight from a table can skip the check (``size_check=False``): for a
+    plain scan, Catalyst's own file-size estimate decides the broadcast.
     """
     right = dim.select(F.col(dim_key).alias("__lookup_key"), *columns)
-    right = F.broadcast(right) if broadcast else broadcast_if_small(right)
+    if broadcast:
+        right = F.broadcast(right)
+    elif size_check:
+        right = broadcast_if_small(right)
     joined = left.join(right, left[left_key] == right["__lookup_key"], how)
     return joined.drop("__lookup_key")
 

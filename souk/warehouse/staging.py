@@ -46,7 +46,7 @@ def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
 def stg_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with an id and their category's name (NULL when unknown)."""
     named = lookup(products.where(F.col("product_id").isNotNull()), categories,
-                   "category_id", "category_id", [F.col("name").alias("category_name")])
+                   "category_id", "category_id", [F.col("name").alias("category_name")], size_check=False)
     return named.select("product_id", "seller_id", "category_id", "category_name",
                         F.col("name").alias("product_name"), "base_price", "is_active")
 

@@ -37,6 +37,14 @@ def snapshot_extract(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(extract.snapshot_extract(source_reader(spark, folder)))
 
 
+SNAPSHOT_ROW_COUNTS_SQL = """
+SELECT 'users' AS "table", count(*) AS rows FROM src_users
+UNION ALL SELECT 'sellers', count(*) FROM src_sellers
+UNION ALL SELECT 'categories', count(*) FROM src_categories
+UNION ALL SELECT 'products', count(*) FROM src_products
+"""
+
+
 def incremental_orders(spark: SparkSession, folder: str, since: str = "2026-12-31") -> DataFrame:
     return extract.incremental_orders(source_reader(spark, folder), dt.date.fromisoformat(since))
 
@@ -85,6 +93,13 @@ def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, handed_over boolean, rows bigint")
 
 
+HANDED_OVER_TABLES_SQL = """
+SELECT 'src_orders' AS "table", true AS handed_over, count(*) AS rows FROM src_orders
+UNION ALL SELECT 'src_order_items', true, count(*) FROM src_order_items
+UNION ALL SELECT 'incremental_orders', false, 0
+"""
+
+
 def stamp_loaded_at(spark: SparkSession, folder: str, loaded_at: str = "2027-01-05 01:00:00") -> DataFrame:
     return stamp(source_table(spark, folder, "order_items"), loaded_at)
 

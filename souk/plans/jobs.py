@@ -17,7 +17,10 @@ from souk.jobs import build, health, incremental, ingest
 from souk.plans.io import source_reader
 from souk.sinks.store import WarehouseStore
 from souk.sources.tables import source_table, table_path
+from souk.plans.quality import models_cte
+from souk.plans.validation import BATCH_VALIDATION_SQL
 from souk.warehouse import staging
+from souk.warehouse.reference_sql import reference_sql
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +51,20 @@ def initial_full_load(spark: SparkSession, folder: str, loaded_at: str = "2024-0
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
+def _full_load_sql() -> str:
+    """Rows each landing table holds after a full load: what the rule sets
+    keep from every order with a timestamp and every line of those orders."""
+    changed = ("(SELECT * FROM src_orders WHERE created_at >= TIMESTAMP '1970-01-01 00:00:00' "
+               "OR updated_at >= TIMESTAMP '1970-01-01 00:00:00')")
+    lines = f"(SELECT * FROM src_order_items WHERE order_id IN (SELECT order_id FROM {changed} AS c))"
+    sql = BATCH_VALIDATION_SQL.replace("FROM src_orders\n", f"FROM {changed} AS src_orders\n")
+    sql = sql.replace("FROM src_order_items\n", f"FROM {lines} AS src_order_items\n")
+    return f'SELECT "table", row_count AS rows FROM (\n{sql}\n) AS kept'
+
+
+FULL_LOAD_ROWS_SQL = _full_load_sql()
+
+
 def _report_failures(result: build.BuildResult) -> None:
     for test in result.failed_tests:
         log.error("data test failed: %s %s.%s (%s)", test["kind"], test["model"], test["column"],
@@ -63,6 +80,20 @@ def build_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.frame(spark)
 
 
+_LAYER_OF = {"stg_orders": "staging", "stg_order_items": "staging", "stg_products": "staging",
+             "stg_users": "staging", "dim_date": "marts", "dim_users": "marts", "dim_products": "marts",
+             "dim_sellers": "marts", "fact_orders": "marts", "rpt_daily_revenue": "reports",
+             "rpt_product_performance": "reports", "rpt_seller_ranking": "reports"}
+
+MODEL_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{layer}' AS layer, (SELECT count(*) FROM ({reference_sql(m)}) AS t) AS rows"
+    for m, layer in _LAYER_OF.items())
+
+REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, (SELECT count(*) FROM ({reference_sql(m)}) AS t) AS rows"
+    for m, layer in _LAYER_OF.items() if layer == "reports")
+
+
 def warehouse_layer_run(spark: SparkSession, folder: str, layer: str = "reports") -> DataFrame:
     """Run staging, marts and reports as separate layer runs, each reading
     what the earlier run stored, and return the chosen layer's models."""
@@ -84,6 +115,34 @@ def health_checks_job(spark: SparkSession, folder: str, as_of: str = "2027-01-01
     return result.frame(spark)
 
 
+HEALTH_STATUS_SQL = models_cte("stg_orders", "stg_order_items", "stg_products", "stg_users", "dim_date", "dim_users",
+                         "dim_products", "dim_sellers", "fact_orders") + """
+, counts AS (
+    SELECT (SELECT count(*) FROM dim_users) > 0 AND (SELECT count(*) FROM dim_products) > 0
+           AND (SELECT count(*) FROM dim_sellers) > 0 AND (SELECT count(*) FROM dim_date) > 0
+           AND (SELECT count(*) FROM fact_orders) > 0 AS ok
+), keys AS (
+    SELECT count(*) FILTER (WHERE user_key IS NULL OR product_key IS NULL OR date_key IS NULL) = 0 AS ok
+    FROM fact_orders
+), daily AS (
+    SELECT d.full_date, sum(f.total_amount) AS revenue
+    FROM fact_orders AS f JOIN dim_date AS d ON f.date_key = d.date_key
+    WHERE f.status = 'delivered' AND d.full_date >= DATE '2027-01-01' - INTERVAL 8 DAY
+    GROUP BY d.full_date
+), anomaly AS (
+    SELECT CASE WHEN count(*) = 0 OR NOT coalesce(avg(CAST(revenue AS DOUBLE)) > 0, false) THEN 'skipped'
+                WHEN abs(CAST(arg_max(revenue, full_date) AS DOUBLE) - CAST(sum(revenue) AS DOUBLE) / count(*))
+                     / (CAST(sum(revenue) AS DOUBLE) / count(*)) > 0.8 THEN 'alert'
+                ELSE 'ok' END AS status
+    FROM daily
+)
+SELECT 'row_counts' AS "check", CASE WHEN ok THEN 'pass' ELSE 'fail' END AS status FROM counts
+UNION ALL SELECT 'null_keys', CASE WHEN ok THEN 'pass' ELSE 'fail' END FROM keys
+UNION ALL SELECT 'revenue_anomaly', CASE WHEN (SELECT ok FROM counts) AND (SELECT ok FROM keys)
+                                         THEN (SELECT status FROM anomaly) ELSE 'not_run' END
+"""
+
+
 def incremental_fact_refresh(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
     """Merge the day of load ``stamp`` (default the latest) into staging and
     the fact built from earlier days; store and return the fact."""

@@ -21,7 +21,7 @@ def warehouse_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: getattr(warehouse, name)(spark, folder) for name in MODEL_NAMES}
 
 
-def _cte(*models: str) -> str:
+def models_cte(*models: str) -> str:
     """A WITH clause defining the named models by their reference SQL."""
     return "WITH " + ",\n".join(f"{m} AS (\n{reference_sql(m)}\n)" for m in models) + "\n"
 
@@ -30,7 +30,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return checks.not_null_counts(warehouse.stg_orders(spark, folder), ["order_id", "user_id", "status"])
 
 
-NULLS_IN_STAGED_ORDERS_SQL = _cte("stg_orders") + """
+NULLS_IN_STAGED_ORDERS_SQL = models_cte("stg_orders") + """
 SELECT 'order_id' AS "column", count(*) FILTER (WHERE order_id IS NULL) AS failures,
        count(*) FILTER (WHERE order_id IS NULL) = 0 AS passed FROM stg_orders
 UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL),
@@ -44,7 +44,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return checks.unique_counts(warehouse.stg_users(spark, folder), ["user_id", "email"])
 
 
-DUPLICATED_USER_VALUES_SQL = _cte("stg_users") + """
+DUPLICATED_USER_VALUES_SQL = models_cte("stg_users") + """
 , d AS (
     SELECT 'user_id' AS "column", count(*) AS failures FROM (
         SELECT user_id FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1) AS t
@@ -60,7 +60,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     return checks.rejected_values(warehouse.stg_orders(spark, folder), "status", ORDER_STATUSES)
 
 
-UNACCEPTED_STATUSES_SQL = _cte("stg_orders") + """
+UNACCEPTED_STATUSES_SQL = models_cte("stg_orders") + """
 SELECT status AS value, count(*) AS n FROM stg_orders
 WHERE status IS NOT NULL
   AND status NOT IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled', 'returned')
@@ -82,7 +82,7 @@ SELECT '{col}' AS "column", count(*) AS failures, count(*) = 0 AS passed FROM fa
 WHERE f.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} AS d WHERE d.{col} = f.{col})
 """
 
-FACT_ORPHAN_KEYS_SQL = _cte("fact_orders", "dim_users", "dim_products", "dim_date") + "\nUNION ALL\n".join(
+FACT_ORPHAN_KEYS_SQL = models_cte("fact_orders", "dim_users", "dim_products", "dim_date") + "\nUNION ALL\n".join(
     _ORPHANS.format(col=c, dim=d) for c, d in
     [("user_key", "dim_users"), ("product_key", "dim_products"), ("date_key", "dim_date")])
 
@@ -111,7 +111,7 @@ def _suite_sql() -> str:
                      f"WHERE f.{c} IS NOT NULL AND NOT EXISTS "
                      f"(SELECT 1 FROM {parent} AS p WHERE p.{field} = f.{c})")
     body = "\nUNION ALL\n".join(parts)
-    return (_cte(*MODEL_NAMES) + f", t AS (\n{body}\n)\n"
+    return (models_cte(*MODEL_NAMES) + f", t AS (\n{body}\n)\n"
             "SELECT kind, model, \"column\", failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status "
             "FROM t")
 
@@ -125,7 +125,7 @@ def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
                               ["dim_users", "dim_products", "dim_sellers", "dim_date", "fact_orders"]})
 
 
-MART_ROW_COUNTS_SQL = _cte(*MODEL_NAMES) + "\nUNION ALL\n".join(
+MART_ROW_COUNTS_SQL = models_cte(*MODEL_NAMES) + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS \"table\", count(*) AS rows, count(*) = 0 AS empty FROM {t}"
     for t in ["dim_users", "dim_products", "dim_sellers", "dim_date", "fact_orders"])
 
@@ -134,7 +134,7 @@ def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.null_keys(warehouse.fact_orders(spark, folder))
 
 
-FACT_NULL_KEYS_SQL = _cte(*MODEL_NAMES) + """
+FACT_NULL_KEYS_SQL = models_cte(*MODEL_NAMES) + """
 SELECT count(*) FILTER (WHERE user_key IS NULL) AS null_user_key,
        count(*) FILTER (WHERE product_key IS NULL) AS null_product_key,
        count(*) FILTER (WHERE date_key IS NULL) AS null_date_key,
@@ -147,7 +147,7 @@ def revenue_anomaly(spark: SparkSession, folder: str, as_of: str = "2027-01-01")
     return checks.revenue_anomaly(warehouse.fact_orders(spark, folder), warehouse.dim_date(spark), as_of)
 
 
-LATEST_DAY_REVENUE_DEVIATION_SQL = _cte(*MODEL_NAMES) + """
+LATEST_DAY_REVENUE_DEVIATION_SQL = models_cte(*MODEL_NAMES) + """
 , daily AS (
     SELECT d.full_date, sum(f.total_amount) AS revenue
     FROM fact_orders AS f JOIN dim_date AS d ON f.date_key = d.date_key

@@ -203,3 +203,14 @@ def test_empty_fact_fails_row_counts_and_passes_null_keys(spark):
     result = health_checks(tables, strict=False)
     assert dict(result.statuses) == {"row_counts": "fail", "null_keys": "pass", "revenue_anomaly": "not_run"}
     assert result.empty_tables == ["fact_orders"]
+
+
+def test_cutoff_precedence():
+    from souk.functions.dates import parse_cutoff
+    assert parse_cutoff("2026-12-31", full_load=True) == dt.date(1970, 1, 1)
+    assert parse_cutoff("2026-12-31T23:10:00") == dt.date(2026, 12, 31)
+    assert parse_cutoff("2026-12-31 05:00:00", run_date=dt.date(2027, 1, 2)) == dt.date(2026, 12, 31)
+    assert parse_cutoff(None, run_date=dt.date(2027, 1, 2)) == dt.date(2027, 1, 2)
+    assert parse_cutoff(None) == dt.date.today() - dt.timedelta(days=1)
+    with pytest.raises(ValueError):
+        parse_cutoff("31/12/2026")

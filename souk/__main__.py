@@ -75,8 +75,14 @@ def main(argv: list[str] | None = None) -> int:
                 spark.createDataFrame(build.build_layer(store, args.layer),
                                       "model string, layer string, rows bigint").show(truncate=False)
             else:
-                result = build.build_warehouse(store, strict=not args.no_tests)
+                try:
+                    result = build.build_warehouse(store, strict=not args.no_tests)
+                except CheckFailed as err:
+                    err.result.frame(spark).show(truncate=False)
+                    err.result.tests_frame(spark).show(40, truncate=False)
+                    raise
                 result.frame(spark).show(truncate=False)
+                result.tests_frame(spark).show(40, truncate=False)
         elif args.job == "health":
             result = health.health_checks(health.stored_tables(store), dt.date.fromisoformat(args.as_of))
             result.frame(spark).show(truncate=False)

@@ -76,9 +76,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return spark.sparkContext.getCheckpointDir()

@@ -70,19 +70,6 @@ class WarehouseStore:
             return self.spark.createDataFrame([], landing_schema(table))
         return self.spark.read.parquet(path)
 
-    def register_landing_views(self, prefix: str = "landing_") -> dict[str, str]:
-        """Temporary SQL views over the landing folders, re-listed on every read."""
-        names = {}
-        for table in ("users", "sellers", "categories", "products", "orders", "order_items"):
-            path = self.landing_path(table)
-            name = f"{prefix}{table}"
-            if self.exists(path):
-                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
-            else:
-                self.spark.createDataFrame([], landing_schema(table)).createOrReplaceTempView(name)
-            names[table] = name
-        return names
-
     # -- views ---------------------------------------------------------------------
 
     def _write_text(self, path: str, text: str) -> None:

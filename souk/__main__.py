@@ -2,7 +2,7 @@
 
     python -m souk ingest   --source DIR --warehouse DIR [--date D | --full-load] [--loaded-at T]
     python -m souk backfill --csv-dir DIR --warehouse DIR [--loaded-at T]
-    python -m souk build    --warehouse DIR [--layer staging|marts|reports] [--no-tests]
+    python -m souk build    --warehouse DIR [--layer staging|marts|reports] [--keep-going]
     python -m souk health   --warehouse DIR [--as-of D]
     python -m souk nightly  --source DIR --warehouse DIR [--run-date D]
 
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("build", help="build staging, marts and reports, then run the data tests")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--layer", choices=sorted(build.LAYERS))
-    p.add_argument("--no-tests", action="store_true")
+    p.add_argument("--keep-going", action="store_true", help="report failed data tests without failing the job")
     p = sub.add_parser("health", help="row counts, NULL keys and the revenue anomaly check")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--as-of", default=dt.date.today().isoformat())
@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
                                       "model string, layer string, rows bigint").show(truncate=False)
             else:
                 try:
-                    result = build.build_warehouse(store, strict=not args.no_tests)
+                    result = build.build_warehouse(store, strict=not args.keep_going)
                 except CheckFailed as err:
                     err.result.frame(spark).show(truncate=False)
                     err.result.tests_frame(spark).show(40, truncate=False)

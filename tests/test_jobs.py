@@ -117,5 +117,5 @@ def test_command_line_build_reports_test_failures(spark, small_dir):
                       store.landing_path(table), table, "overwrite")
     for table in ("orders", "order_items"):
         spark.read.parquet(f"{small_dir}/raw_{table}.parquet").write.parquet(store.landing_path(table))
-    assert main(["build", "--warehouse", root, "--no-tests"]) == 0
+    assert main(["build", "--warehouse", root, "--keep-going"]) == 0
     assert main(["build", "--warehouse", root]) == 1

@@ -214,3 +214,14 @@ def test_cutoff_precedence():
     assert parse_cutoff(None) == dt.date.today() - dt.timedelta(days=1)
     with pytest.raises(ValueError):
         parse_cutoff("31/12/2026")
+
+
+def test_category_roots_follow_existing_parents(spark):
+    from souk.plans.insights import category_roots
+    # Made-up tree: 1 <- 2 <- 3, 4 points at a missing parent, 5 and 6 form a cycle.
+    tree = spark.createDataFrame([(1, "A", None), (2, "B", 1), (3, "C", 2), (4, "D", 99), (5, "E", 6), (6, "F", 5)],
+                                 schemas.CATEGORIES)
+    roots = {r.category_id: (r.root_id, r.depth) for r in category_roots(tree, max_depth=5).collect()}
+    assert roots[1] == (1, 0) and roots[2] == (1, 1) and roots[3] == (1, 2)
+    assert roots[4] == (4, 0)
+    assert roots[5][1] == 5 and roots[6][1] == 5

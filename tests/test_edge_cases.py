@@ -1,5 +1,6 @@
 """Edge cases on small rows built by the tests: rule order, NULL handling,
-version choice, report arithmetic, checks and thresholds."""
+version choice, report arithmetic, checks and thresholds. Every row here is
+made up for the tests."""
 
 from __future__ import annotations
 

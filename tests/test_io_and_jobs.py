@@ -1,5 +1,6 @@
 """Sources, sinks and jobs: CSV rules, landing loads, the warehouse store,
-JDBC round trips, the orders stream and the incremental fact merge."""
+JDBC round trips, the orders stream and the incremental fact merge. Rows the
+tests build themselves are made up for the tests."""
 
 from __future__ import annotations
 

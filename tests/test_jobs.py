@@ -1,5 +1,6 @@
 """Job behaviour: ingest accounting, failure before landing, skipped empty
-batches, backfill appends and the command line."""
+batches, backfill appends and the command line. Rows the tests build
+themselves are made up for the tests."""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@
 * ``delivery_times``: how long each delivered order took from creation to
   its first delivered version, from the status history in the orders
   landing table.
+* ``seller_delivery_performance``: delivery times per seller.
 """
 
 from __future__ import annotations
@@ -127,3 +128,53 @@ SELECT order_id, v.created_at AS created_at, v.updated_at AS delivered_at,
        date_diff('second', v.created_at, v.updated_at) / 3600.0 AS hours_to_delivery
 FROM firsts
 """
+
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: delivered orders that hold at least one of its lines, and
+    the mean and longest hours from creation to the first delivered version
+    (over the orders whose times are both known).
+
+    (seller, order) pairs are made distinct first, so an order with several
+    lines of one seller counts once; the pairs join the per-order delivery
+    times on order_id, and the per-seller aggregate reduces the flagship
+    seller's many orders in every map task.
+    """
+    pairs = warehouse.fact_orders(spark, folder).where(F.col("seller_key").isNotNull()) \
+        .select("seller_key", "order_id").distinct()
+    times = delivery_times(spark, folder).select(
+        F.col("order_id").alias("d_order"),
+        F.timestamp_diff("SECOND", F.col("created_at"), F.col("delivered_at")).alias("seconds"))
+    per_seller = pairs.join(times, pairs["order_id"] == times["d_order"], "inner").groupBy("seller_key").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        (F.sum("seconds").cast("double") / F.count("seconds").cast("double") / F.lit(3600.0))
+        .alias("mean_hours_to_delivery"),
+        (F.max("seconds").cast("double") / F.lit(3600.0)).alias("max_hours_to_delivery"))
+    sellers = warehouse.dim_sellers(spark, folder).select(F.col("seller_key").alias("s_key"),
+                                                          F.col("name").alias("seller_name"))
+    out = per_seller.join(sellers, per_seller["seller_key"] == sellers["s_key"], "left")
+    return out.select("seller_key", "seller_name", "delivered_orders", "mean_hours_to_delivery",
+                      "max_hours_to_delivery")
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = ("WITH " + ",\n".join(
+    f"{m} AS (\n{reference_sql(m)}\n)" for m in ["stg_orders", "stg_order_items", "stg_products", "fact_orders"])
+    + f""",
+times AS (
+{DELIVERY_TIMES_SQL}
+), pairs AS (
+    SELECT DISTINCT seller_key, order_id FROM fact_orders WHERE seller_key IS NOT NULL
+), per_seller AS (
+    SELECT p.seller_key, count(*) AS delivered_orders,
+           CAST(sum(date_diff('second', t.created_at, t.delivered_at)) AS DOUBLE)
+               / count(date_diff('second', t.created_at, t.delivered_at)) / 3600.0
+               AS mean_hours_to_delivery,
+           CAST(max(date_diff('second', t.created_at, t.delivered_at)) AS DOUBLE) / 3600.0
+               AS max_hours_to_delivery
+    FROM pairs AS p JOIN times AS t ON p.order_id = t.order_id
+    GROUP BY p.seller_key
+)
+SELECT ps.seller_key, s.name AS seller_name, ps.delivered_orders, ps.mean_hours_to_delivery,
+       ps.max_hours_to_delivery
+FROM per_seller AS ps LEFT JOIN src_sellers AS s ON ps.seller_key = s.seller_id
+""")

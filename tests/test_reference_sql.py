@@ -65,6 +65,7 @@ PLANS = [
     (io, "stamp_loaded_at", "STAMPED_LINES_SQL"),
     (insights, "category_tree_revenue", "CATEGORY_TREE_REVENUE_SQL"),
     (insights, "delivery_times", "DELIVERY_TIMES_SQL"),
+    (insights, "seller_delivery_performance", "SELLER_DELIVERY_PERFORMANCE_SQL"),
 ]
 
 

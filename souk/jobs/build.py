@@ -53,12 +53,15 @@ def _relations(store: WarehouseStore) -> dict[str, str]:
 
 
 def build_staging(store: WarehouseStore) -> list[tuple[str, str, int]]:
+    """Publish the four staging views, then count them in one job."""
     relations = _relations(store)
-    rows = []
-    for name in LAYERS["staging"]:
-        view = store.publish_view(name, staging_view_sql(name, relations))
-        rows.append((name, "staging", view.count()))
-    return rows
+    views = {name: store.publish_view(name, staging_view_sql(name, relations)) for name in LAYERS["staging"]}
+    parts = [df.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("rows")) for name, df in views.items()]
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.unionByName(part)
+    rows = {r["model"]: r["rows"] for r in counted.collect()}
+    return [(name, "staging", int(rows[name])) for name in LAYERS["staging"]]
 
 
 def _write_counted(store: WarehouseStore, name: str, df: DataFrame) -> int:

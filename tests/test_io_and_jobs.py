@@ -183,3 +183,13 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_hand_off_round_trip_is_exact(spark, odd_dir):
+    orders = spark.read.parquet(table_path(odd_dir, "src_orders"))
+    items = spark.read.parquet(table_path(odd_dir, "src_order_items"))
+    _, handed = hand_off(spark, {"orders": orders, "order_items": items}, scratch())
+    for name, df in (("orders", orders), ("order_items", items)):
+        back = handed[name]
+        assert back.schema == df.schema
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

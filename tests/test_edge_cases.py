@@ -226,3 +226,19 @@ def test_category_roots_follow_existing_parents(spark):
     assert roots[1] == (1, 0) and roots[2] == (1, 1) and roots[3] == (1, 2)
     assert roots[4] == (4, 0)
     assert roots[5][1] == 5 and roots[6][1] == 5
+
+
+def test_ordered_running_sum_equals_window_sum(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from souk.operators.windows import ordered_rank
+    rng = random.Random(11)
+    rows = [(i, rng.choice(["a", "b", None]), D(rng.choice([-50, 0, 3, 3, 40, 700, 90000])) + D(rng.randint(0, 2)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k bigint, g string, v decimal(33,2)")
+    got = {r.k: r.cum for r in ordered_rank(df, ["g"], "v", cumsum_col="cum", tiebreak=[F.col("k")]).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("k")).rowsBetween(Window.unboundedPreceding, 0)
+    want = {r.k: r.cum for r in df.select("k", F.sum("v").over(w).cast("decimal(38,2)").alias("cum")).collect()}
+    assert got == want

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.dates import ntz_literal
 from souk.schemas import KEYS, LOAD_MODES, LOADED_AT, landing_schema
+from souk.sinks.store import path_exists
 
 
 def load_stamp(loaded_at: str | dt.datetime | None = None) -> dt.datetime:
@@ -110,12 +111,9 @@ def load_all(spark: SparkSession, batch: dict[str, DataFrame | None], landing_ro
 
 def read_landing(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A landing table; one that was never written reads as empty, typed."""
-    try:
-        return spark.read.schema(landing_schema(table)).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], landing_schema(table))
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], landing_schema(table))
+    return spark.read.schema(landing_schema(table)).parquet(path)
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[LoadOutcome]) -> DataFrame:

@@ -193,3 +193,17 @@ def test_hand_off_round_trip_is_exact(spark, odd_dir):
         back = handed[name]
         assert back.schema == df.schema
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_csv_multiline_cells_keep_their_line_breaks(spark):
+    # Made-up users export with a quoted name spanning two lines and a quote inside a cell.
+    text = ('user_id,name,email,phone,city,gender,created_at\n'
+            '1,"Lê\nVăn",a@x,,"Huế, Việt Nam",male,2023-01-01 00:00:00\n'
+            '2,"Say \\"Hi\\"",b@x,,Huế,female,2023-01-02 00:00:00\n')
+    path = scratch() + "/users.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(text)
+    rows = sorted(read_csv_export(spark, path, "users", multiline=True).collect())
+    assert [r.user_id for r in rows] == [1, 2]
+    assert rows[0].name == "Lê\nVăn" and rows[0].city == "Huế, Việt Nam"
+    assert rows[1].name == 'Say "Hi"'

@@ -10,6 +10,7 @@ last; failures are reported for every test and then fail the job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +71,18 @@ def _write_counted(store: WarehouseStore, name: str, df: DataFrame) -> int:
     return int(observation.get["rows"])
 
 
+def _write_all(store: WarehouseStore, layer: str, models: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
+    """Write the models of one layer as concurrent Spark jobs.
+
+    The models of a layer do not read each other, so their writes are
+    submitted together and the scheduler fills idle executors with the
+    smaller ones while the largest runs.
+    """
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        counts = {name: pool.submit(_write_counted, store, name, df) for name, df in models.items()}
+        return [(name, layer, future.result()) for name, future in counts.items()]
+
+
 def staging_models(store: WarehouseStore) -> dict[str, DataFrame]:
     return {name: store.view(name) for name in LAYERS["staging"]}
 
@@ -84,7 +97,7 @@ def build_marts(store: WarehouseStore, calendar_start: str = CALENDAR_START,
         "dim_sellers": marts.dim_sellers(store.landing("sellers")),
         "fact_orders": marts.fact_orders(stg["stg_order_items"], stg["stg_orders"], stg["stg_products"]),
     }
-    return [(name, "marts", _write_counted(store, name, df)) for name, df in models.items()]
+    return _write_all(store, "marts", models)
 
 
 def build_reports(store: WarehouseStore) -> list[tuple[str, str, int]]:
@@ -95,7 +108,7 @@ def build_reports(store: WarehouseStore) -> list[tuple[str, str, int]]:
         "rpt_product_performance": reports.rpt_product_performance(fact, products),
         "rpt_seller_ranking": reports.rpt_seller_ranking(fact, sellers, products),
     }
-    return [(name, "reports", _write_counted(store, name, df)) for name, df in models.items()]
+    return _write_all(store, "reports", models)
 
 
 BUILDERS = {"staging": build_staging, "marts": build_marts, "reports": build_reports}

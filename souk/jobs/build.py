@@ -13,12 +13,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.dates import CALENDAR_END, CALENDAR_START
 from souk.quality.checks import CheckFailed, raise_on_failures, run_tests
 from souk.quality.warehouse_tests import WAREHOUSE_TESTS
+from souk.sinks.counted import write_counted
 from souk.sinks.store import WarehouseStore
 from souk.warehouse import marts, reports
 from souk.warehouse.views import staging_view_sql
@@ -66,9 +67,7 @@ def build_staging(store: WarehouseStore) -> list[tuple[str, str, int]]:
 
 
 def _write_counted(store: WarehouseStore, name: str, df: DataFrame) -> int:
-    observation = Observation()
-    store.write_table(name, df.observe(observation, F.count(F.lit(1)).alias("rows")))
-    return int(observation.get["rows"])
+    return write_counted(df, lambda rows: store.write_table(name, rows))
 
 
 def _write_all(store: WarehouseStore, layer: str, models: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
@@ -95,7 +94,7 @@ def build_marts(store: WarehouseStore, calendar_start: str = CALENDAR_START,
         "dim_users": marts.dim_users(stg["stg_users"]),
         "dim_products": marts.dim_products(stg["stg_products"]),
         "dim_sellers": marts.dim_sellers(store.landing("sellers")),
-        "fact_orders": marts.fact_orders(stg["stg_order_items"], stg["stg_orders"], stg["stg_products"]),
+        "fact_orders": marts.fact_orders(stg["stg_order_items"], stg["stg_orders"], store.landing("products")),
     }
     return _write_all(store, "marts", models)
 

@@ -1,14 +1,9 @@
-"""Join helpers: size-checked broadcast, lookups, semi and anti joins.
+"""Join helpers: lookups, semi and anti joins.
 
-Catalyst broadcasts a side whose estimated size is below
-``spark.sql.autoBroadcastJoinThreshold``, but without cost-based statistics
-it estimates a join's size as the product of its inputs, so a dimension that
-is itself a join (products with their category names) never looks small.
-Dimension-sized lookups therefore go through ``broadcast_if_small``: it
-counts at most ``max_rows + 1`` rows of the dimension and promises a
-broadcast only below the bound; a larger dimension takes a shuffle join, in
-which adaptive execution splits the partition of a hot key (the best-selling
-product carries about a tenth of all lines).
+Spark chooses between a broadcast and a shuffle join from the sizes it
+estimates for plain scans and, at run time, from the sizes it has measured. In
+a shuffle join, adaptive execution splits the partition of a hot key (the
+best-selling product carries about a tenth of all lines).
 """
 
 from __future__ import annotations
@@ -18,37 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows. Larger
-# ones take a shuffle join, where adaptive execution may still switch to a
-# broadcast from measured sizes and splits skewed key partitions.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it has at most
-    ``max_rows`` rows; the check reads no more than ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
-           columns: Sequence[str], how: str = "left", broadcast: bool = False,
-           size_check: bool = True) -> DataFrame:
+           columns: Sequence[str], how: str = "left") -> DataFrame:
     """Add ``columns`` of the dimension row whose key equals the left row's.
 
     The dimension key must be unique, so the left side keeps its row count in a
-    left join. NULL keys never match. The dimension is broadcast after a
-    size check (``broadcast=True`` skips the check for a dimension whose
-    size is bounded by construction, such as the calendar). A dimension read
-    straight from a table can skip the check (``size_check=False``): for a
-    plain scan, Catalyst's own file-size estimate decides the broadcast.
+    left join. NULL keys never match.
     """
     right = dim.select(F.col(dim_key).alias("__lookup_key"), *columns)
-    if broadcast:
-        right = F.broadcast(right)
-    elif size_check:
-        right = broadcast_if_small(right)
     joined = left.join(right, left[left_key] == right["__lookup_key"], how)
     return joined.drop("__lookup_key")
 

@@ -71,7 +71,9 @@ def ordered_rank(df: DataFrame, partition_by: Sequence[str], value: str, *,
     if cumsum_col:
         running = Window.partitionBy(*partition_by, _BUCKET).orderBy(value_order, *tiebreak) \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        total = F.coalesce(F.col(_S_BEFORE), F.lit(0)) + F.sum(v).over(running)
+        # NULL only until the first value has occurred.
+        own = F.sum(v).over(running)
+        total = F.coalesce(F.col(_S_BEFORE) + F.coalesce(own, F.lit(0)), own)
         out = out.withColumn(cumsum_col, total.cast("decimal(38,2)"))
     if percent_col:
         pct = F.when(F.col(_TOTAL) <= 1, F.lit(0.0)).otherwise(
@@ -80,11 +82,23 @@ def ordered_rank(df: DataFrame, partition_by: Sequence[str], value: str, *,
     return out.drop(_BUCKET, _N_BEFORE, _S_BEFORE, _TOTAL)
 
 
-def sequence_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                      name: str = "seq") -> DataFrame:
-    """1, 2, 3, ... within each group under a total order."""
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(window))
+def sequence_in_group(df: DataFrame, group: str, order: str, name: str = "seq", width_bits: int = 20) -> DataFrame:
+    """1, 2, 3, ... within each group, by the unique integer column ``order``.
+
+    Rows without a group count as one group, which grows with the table. They
+    are numbered in ranges of ``2 ** width_bits`` order values, each shifted by
+    the number of rows in the ranges before it.
+    """
+    grouped = df.where(F.col(group).isNotNull()).withColumn(
+        name, F.row_number().over(Window.partitionBy(group).orderBy(order)))
+    loose = df.where(F.col(group).isNull()).withColumn(_BUCKET, F.shiftright(order, width_bits))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a single window partition stays small.
+    shifts = loose.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_N)).select(
+        _BUCKET, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_N_BEFORE))
+    place = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order))
+    numbered = loose.join(shifts, _BUCKET).withColumn(name, (F.col(_N_BEFORE) + place).cast("int"))
+    return grouped.unionByName(numbered.drop(_BUCKET, _N_BEFORE))
 
 
 def rolling_mean(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],

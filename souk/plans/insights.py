@@ -14,60 +14,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.joins import broadcast_if_small
 from souk.plans import warehouse
 from souk.sources.tables import landing_table
 from souk.warehouse.reference_sql import reference_sql
 
-# Parent links followed at most this many times; a longer chain (or a
-# cycle) stops at the category reached by then.
-MAX_TREE_DEPTH = 16
-
-
-def category_roots(categories: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> DataFrame:
-    """(category_id, root_id, depth): the top ancestor reached by following
-    parent links to existing categories; a parent that names no category
-    ends the walk. The tree is a small dimension, so each step is a
-    broadcast join and the number of steps is bounded by the depth."""
-    links = categories.select("category_id", "parent_id")
-    parents = F.broadcast(links.select(F.col("category_id").alias("p_id"),
-                                       F.col("parent_id").alias("p_parent")))
-    walk = links.select("category_id", F.col("category_id").alias("root_id"),
-                        F.col("parent_id").alias("next_id"), F.lit(0).alias("depth"))
-    for _ in range(max_depth):
-        step = walk.join(parents, walk["next_id"] == parents["p_id"], "left")
-        moved = F.col("p_id").isNotNull()
-        walk = step.select(
-            "category_id",
-            F.when(moved, F.col("p_id")).otherwise(F.col("root_id")).alias("root_id"),
-            F.when(moved, F.col("p_parent")).alias("next_id"),
-            (F.col("depth") + F.when(moved, 1).otherwise(0)).alias("depth"))
-    return walk.select("category_id", "root_id", "depth")
+_ANCESTORS = """
+WITH RECURSIVE up (category_id, at, parent_id, path) AS (
+    SELECT category_id, category_id, parent_id, array(category_id) FROM {tree} WHERE category_id IS NOT NULL
+    UNION ALL
+    SELECT u.category_id, p.category_id, p.parent_id, array_append(u.path, p.category_id)
+    FROM up AS u JOIN {tree} AS p ON u.parent_id = p.category_id
+    WHERE NOT array_contains(u.path, p.category_id)
+)
+SELECT category_id, at AS root_id, size(path) - 1 AS depth FROM up
+WHERE parent_id IS NULL OR parent_id NOT IN (SELECT category_id FROM {tree} WHERE category_id IS NOT NULL)
+"""
+
+
+def category_roots(categories: DataFrame) -> DataFrame:
+    """(category_id, root_id, depth): the top ancestor over the parent links.
+
+    A parent that names no category ends the walk. Categories whose links lead
+    into a cycle have no root: root_id and depth are NULL. Trees deeper than
+    Spark's recursion limit (``spark.sql.cteRecursionLevelLimit``) are an error.
+    """
+    tree = categories.select("category_id", "parent_id")
+    roots = tree.sparkSession.sql(_ANCESTORS, tree=tree)
+    return tree.select("category_id").join(roots, "category_id", "left")
 
 
 def category_tree_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Per root category: its name, the categories below it with sales, the
     lines, distinct orders and revenue of non-cancelled fact lines.
 
-    Lines take their category from a size-checked broadcast of the products
-    and their root from the (small) tree; distinct orders are counted by
-    Spark's two-step distinct aggregate, which shuffles on (root, order) and
-    so never gathers a root's orders in one task.
+    Products take their root from the tree before the lines are joined, so the
+    lines are joined once. Distinct orders are counted by Spark's two-step
+    distinct aggregate, which shuffles on (root, order) and so never gathers a
+    root's orders in one task. Categories that lead into a cycle share the row
+    without a root.
     """
     categories = landing_table(spark, folder, "categories")
-    roots = F.broadcast(category_roots(categories))
+    roots = category_roots(categories)
     names = categories.select(F.col("category_id").alias("r_id"), F.col("name").alias("root_name"))
-    products = broadcast_if_small(warehouse.dim_products(spark, folder).select(
-        F.col("product_key").alias("p_key"), "category_id"))
+    products = landing_table(spark, folder, "products").select(
+        F.col("product_id").alias("p_key"), "category_id").join(roots, "category_id")
     fact = warehouse.fact_orders(spark, folder).where(F.col("status") != "cancelled").select(
         "order_id", "product_key", "total_amount")
-    lines = fact.join(products, fact["product_key"] == products["p_key"], "inner").join(roots, "category_id")
+    lines = fact.join(products, fact["product_key"] == products["p_key"], "inner")
     out = lines.groupBy("root_id").agg(
         F.count_distinct("category_id").alias("categories"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_amount").cast("decimal(38,2)").alias("revenue"))
-    return out.join(F.broadcast(names), out["root_id"] == names["r_id"], "left").select(
+    return out.join(names, out["root_id"] == names["r_id"], "left").select(
         F.col("root_id").alias("root_category_id"), "root_name", "categories", "lines", "orders", "revenue")
 
 
@@ -80,7 +79,6 @@ walk AS (
         UNION ALL
         SELECT u.category_id, p.category_id, p.parent_id, u.depth + 1
         FROM up AS u JOIN src_categories AS p ON u.next_id = p.category_id
-        WHERE u.depth < 16
     )
     SELECT category_id, arg_max(root_id, depth) AS root_id FROM up GROUP BY category_id
 )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from souk.functions.dates import date_key, day_of
 from souk.functions.money import line_amount, mean_of
 from souk.operators.dedup import latest_per_key
-from souk.operators.joins import anti_join, broadcast_if_small, lookup, semi_join
+from souk.operators.joins import anti_join, lookup, semi_join
 from souk.operators.ordering import asc_nulls_last
 from souk.operators.windows import mean_over_all, ordered_rank, rolling_mean, sequence_in_group
 from souk.sources.tables import landing_table, source_table
@@ -56,8 +56,7 @@ def join_star(spark: SparkSession, folder: str) -> DataFrame:
     """Lines joined to their product, and the product to its seller.
 
     The seller is attached to the product table first (products x sellers,
-    both dimension-sized), so the line-level join runs once, against a
-    dimension-sized product side broadcast after a size check.
+    both dimension-sized), so the lines are joined once.
     """
     items = source_table(spark, folder, "order_items").select("item_id", "product_id", "quantity", "unit_price")
     products = source_table(spark, folder, "products").select(
@@ -65,7 +64,7 @@ def join_star(spark: SparkSession, folder: str) -> DataFrame:
     sellers = source_table(spark, folder, "sellers").select(
         F.col("seller_id").alias("s_id"), F.col("name").alias("seller_name"))
     owned = products.join(sellers, products["seller_id"] == sellers["s_id"], "inner")
-    joined = items.join(broadcast_if_small(owned), items["product_id"] == owned["p_id"], "inner")
+    joined = items.join(owned, items["product_id"] == owned["p_id"], "inner")
     return joined.select("item_id", "product_id", "seller_id", "seller_name", "category_id",
                          "quantity", "unit_price")
 
@@ -238,7 +237,7 @@ WHERE rn = 1
 def item_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each line within its order by item_id (NULL order is a group)."""
     items = source_table(spark, folder, "order_items").select("item_id", "order_id")
-    return sequence_in_group(items, ["order_id"], [F.col("item_id").asc()], "item_seq")
+    return sequence_in_group(items, "order_id", "item_id", "item_seq")
 
 
 LINE_POSITIONS_SQL = """
@@ -335,7 +334,7 @@ def rolling_avg(spark: SparkSession, folder: str) -> DataFrame:
     products = source_table(spark, folder, "products").where(F.col("category_id").isNotNull()).select(
         F.col("product_id").alias("p_id"), "category_id")
     lines = items.join(orders, items["order_id"] == orders["o_id"], "inner") \
-        .join(broadcast_if_small(products), F.col("product_id") == F.col("p_id"), "inner")
+        .join(products, F.col("product_id") == F.col("p_id"), "inner")
     daily = lines.groupBy("category_id", "day").agg(
         F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("revenue"))
     return rolling_mean(daily, ["category_id"], [F.col("day").asc()], "revenue", 6, "rolling_avg")

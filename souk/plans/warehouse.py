@@ -49,7 +49,7 @@ def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return marts.fact_orders(stg_order_items(spark, folder), stg_orders(spark, folder),
-                             stg_products(spark, folder))
+                             landing_table(spark, folder, "products"))
 
 
 def rpt_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,19 +36,20 @@ def dim_sellers(sellers: DataFrame) -> DataFrame:
         F.col("seller_id").alias("seller_key"), "seller_id", "name", "city", "rating", "joined_at")
 
 
-def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per staged line that has a staged order.
 
     Lines join their order on order_id (both sides large, one shuffle each);
-    the product's current seller comes from a lookup that keeps lines of
-    unknown products with a NULL seller. Days outside the calendar stay: the
+    the product's current seller comes from a lookup in ``products`` (any table
+    with product_id and seller_id) that keeps lines of unknown products with a
+    NULL seller. Days outside the calendar stay: the
     calendar join would select nothing, so it is left out.
     """
     items = stg_order_items.select("item_id", "order_id", "product_id", "quantity", "unit_price")
     orders = stg_orders.select(F.col("order_id").alias("o_order_id"), "user_id", "status",
                                "shipping_fee", "payment_method", "created_at")
     lines = items.join(orders, items["order_id"] == orders["o_order_id"], "inner")
-    lines = lookup(lines, stg_products, "product_id", "product_id",
+    lines = lookup(lines, products, "product_id", "product_id",
                    [F.col("seller_id").alias("seller_key")])
     return lines.select(
         F.col("item_id").alias("order_item_key"),

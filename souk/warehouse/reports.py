@@ -7,9 +7,8 @@ summed per line; a return rate divides returned lines by distinct orders and
 may pass 100. Per-product and per-seller reports aggregate the fact before
 joining the product or seller dimension, so the join sees one row per
 product or seller, and a best-selling product never concentrates line rows
-in one join task; where a line-level join is needed, the product side is
-broadcast after a size check, and adaptive execution splits skewed
-partitions otherwise.
+in one join task; where a line-level join is needed, adaptive execution
+broadcasts a small product side or splits the partition of a hot product.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.money import mean_of, safe_percentage
-from souk.operators.joins import broadcast_if_small
 from souk.operators.windows import ordered_rank, rolling_mean
 
 DAILY_REVENUE_COLUMNS = [
@@ -55,7 +53,7 @@ def rpt_daily_revenue(fact: DataFrame, dim_date: DataFrame, dim_products: DataFr
                                         "payment_method", "quantity", "total_amount", "shipping_fee")
     days = F.broadcast(dim_date.select("date_key", "full_date", "year", "month", "quarter", "day_name",
                                        "is_weekend", "week_of_year"))
-    products = broadcast_if_small(dim_products.select(F.col("product_key").alias("p_key"), "category_name"))
+    products = dim_products.select(F.col("product_key").alias("p_key"), "category_name")
     joined = lines.join(days, "date_key").join(products, F.col("product_key") == F.col("p_key"))
     groups = ["full_date", "year", "month", "quarter", "day_name", "is_weekend", "week_of_year",
               "category_name", "status", "payment_method"]
@@ -109,7 +107,7 @@ def rpt_seller_ranking(fact: DataFrame, dim_sellers: DataFrame, dim_products: Da
     """
     lines = fact.where(F.col("seller_key").isNotNull()).select(
         "seller_key", "product_key", "order_id", "quantity", "total_amount", "status")
-    products = broadcast_if_small(dim_products.select(F.col("product_key").alias("p_key"), "category_name"))
+    products = dim_products.select(F.col("product_key").alias("p_key"), "category_name")
     with_category = lines.join(products, lines["product_key"] == products["p_key"], "inner")
     per_seller = with_category.groupBy("seller_key", "category_name").agg(
         F.count_distinct("order_id").alias("total_orders"),

@@ -20,7 +20,6 @@ from souk.sources.tables import source_table, table_path
 from souk.plans.quality import models_cte
 from souk.plans.validation import BATCH_VALIDATION_SQL
 from souk.warehouse import staging
-from souk.warehouse.reference_sql import reference_sql
 
 log = logging.getLogger(__name__)
 
@@ -80,20 +79,6 @@ def build_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.frame(spark)
 
 
-_LAYER_OF = {"stg_orders": "staging", "stg_order_items": "staging", "stg_products": "staging",
-             "stg_users": "staging", "dim_date": "marts", "dim_users": "marts", "dim_products": "marts",
-             "dim_sellers": "marts", "fact_orders": "marts", "rpt_daily_revenue": "reports",
-             "rpt_product_performance": "reports", "rpt_seller_ranking": "reports"}
-
-MODEL_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, '{layer}' AS layer, (SELECT count(*) FROM ({reference_sql(m)}) AS t) AS rows"
-    for m, layer in _LAYER_OF.items())
-
-REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, (SELECT count(*) FROM ({reference_sql(m)}) AS t) AS rows"
-    for m, layer in _LAYER_OF.items() if layer == "reports")
-
-
 def warehouse_layer_run(spark: SparkSession, folder: str, layer: str = "reports") -> DataFrame:
     """Run staging, marts and reports as separate layer runs, each reading
     what the earlier run stored, and return the chosen layer's models."""

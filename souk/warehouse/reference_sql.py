@@ -23,9 +23,6 @@ MODEL_INPUTS: dict[str, list[str]] = {
     "dim_products": ["stg_products"],
     "dim_sellers": [],
     "fact_orders": ["stg_order_items", "stg_orders", "stg_products"],
-    "rpt_daily_revenue": ["fact_orders", "dim_date", "dim_products"],
-    "rpt_product_performance": ["fact_orders", "dim_products"],
-    "rpt_seller_ranking": ["fact_orders", "dim_sellers", "dim_products"],
 }
 
 

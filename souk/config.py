@@ -8,7 +8,6 @@ never takes written data with it. Each run takes its own fresh sub-folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,9 +69,6 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the shared root for one run."""
-    path = f"{shared_root(spark)}/souk-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder below the shared root; the first write makes it."""
+    return f"{shared_root(spark)}/souk-{label}-{uuid.uuid4().hex[:12]}"
 

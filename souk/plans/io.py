@@ -21,20 +21,16 @@ def source_reader(spark: SparkSession, folder: str) -> extract.TableReader:
     return lambda name: source_table(spark, folder, name)
 
 
-def _counts(tables: dict[str, DataFrame], extra: dict[str, F.Column] | None = None) -> DataFrame:
-    parts = []
-    for name, df in tables.items():
-        cols = [F.lit(name).alias("table")] + [c.alias(k) for k, c in (extra or {}).items()]
-        parts.append(df.agg(*cols, F.count(F.lit(1)).alias("rows")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def _handed_over(spark: SparkSession, batch: dict[str, DataFrame]) -> dict[str, int]:
+    """Store every extracted table for the next stage; the rows read back from each."""
+    _, handed = hand_off(spark, batch, fresh_dir(spark, "extract"))
+    return {name: handed[name].count() if name in handed else 0 for name in batch}
 
 
 def snapshot_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read from each of the four dimension-like tables."""
-    return _counts(extract.snapshot_extract(source_reader(spark, folder)))
+    """Extract the four dimension-like tables in full; rows handed over from each."""
+    rows = _handed_over(spark, extract.snapshot_extract(source_reader(spark, folder)))
+    return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
 
 SNAPSHOT_ROW_COUNTS_SQL = """
@@ -68,13 +64,12 @@ SELECT * FROM src_order_items WHERE order_id IN (
 
 
 def daily_extract(spark: SparkSession, folder: str, execution_date: str | None = None,
-                  full_load: bool = False, run_date: dt.date | None = None) -> DataFrame:
-    """Cut-off and rows extracted per table for one daily batch; without a
-    date the run date is today."""
-    run_date = run_date or dt.date.today()
+                  full_load: bool = False, run_date: str = "2026-12-31") -> DataFrame:
+    """Extract one day's batch and hand it over; the cut-off and the rows of each table."""
     cutoff, batch = extract.daily_extract(source_reader(spark, folder), execution_date,
-                                          full_load=full_load, run_date=run_date)
-    return _counts(batch, {"cutoff": F.lit(cutoff.isoformat()).cast("date")})
+                                          full_load=full_load, run_date=dt.date.fromisoformat(run_date))
+    rows = _handed_over(spark, batch)
+    return spark.createDataFrame([(name, cutoff, n) for name, n in rows.items()], "table string, cutoff date, rows bigint")
 
 
 def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +119,6 @@ def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     fact = marts.fact_orders(
         staging.stg_order_items(spark.read.parquet(table_path(folder, "raw_order_items"))),
         staging.stg_orders(spark.read.parquet(table_path(folder, "raw_orders"))),
-        staging.stg_products(source_table(spark, folder, "products"), source_table(spark, folder, "categories")))
+        source_table(spark, folder, "products"))
     store.write_table("fact_orders", fact)
     return store.table("fact_orders")

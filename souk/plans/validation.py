@@ -5,16 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.operators.validation import Validator, orders_rules, validation_summary
+from souk.config import fresh_dir
+from souk.operators.validation import Validator, orders_rules, validate_all as validate_batch
 from souk.schemas import ORDER_STATUSES
 from souk.sources.tables import landing_table, source_batch, source_table
 
 
 def rule_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """not_null(user_id, email, nickname) on users; nickname does not exist,
-    which records an error but drops nothing."""
-    return Validator(source_table(spark, folder, "users"), "users") \
-        .not_null("user_id", "email", "nickname").clean()
+    """Users with an id and an e-mail, after not_null(user_id, email, nickname).
+
+    The rows dropped per column are logged as warnings; the column nickname,
+    which does not exist, is logged as an error and drops nothing.
+    """
+    users = source_table(spark, folder, "users")
+    path = fresh_dir(spark, "users") + "/clean"
+    Validator(users, "users").not_null("user_id", "email", "nickname").write_clean(lambda rows: rows.write.parquet(path))
+    return spark.read.schema(users.schema).parquet(path)
 
 
 USERS_WITH_ID_AND_EMAIL_SQL = """
@@ -61,8 +67,14 @@ SELECT * FROM src_products WHERE base_price IS NULL OR base_price > 0
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows rejected by each rule of the orders rule chain, then rows kept."""
-    return orders_rules(source_table(spark, folder, "orders")).report()
+    """Rows rejected by each rule of the orders rule chain, then rows kept.
+
+    The kept orders are stored beside the report, and rejections are logged.
+    """
+    path = fresh_dir(spark, "orders") + "/clean"
+    checked = orders_rules(source_table(spark, folder, "orders")).write_clean(lambda rows: rows.write.parquet(path))
+    rows = [(rule.kind, rule.column, n) for rule, n in checked.rejected] + [("kept", "*", checked.kept)]
+    return spark.createDataFrame(rows, "rule string, column string, rejected bigint")
 
 
 _ORDER_FIRST_FAILURE = """
@@ -98,8 +110,10 @@ SELECT rule, "column", rejected FROM (
 
 
 def validate_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept and rejected rows of each source table under its rule set."""
-    return validation_summary(source_batch(spark, folder))
+    """Clean and store every source table; kept and rejected rows of each."""
+    _, checked = validate_batch(source_batch(spark, folder), fresh_dir(spark, "validated"))
+    return spark.createDataFrame([(c.table, c.passed, c.kept, c.total_rejected) for c in checked],
+                                 "table string, passed boolean, row_count bigint, rejected_count bigint")
 
 
 _BATCH_VALIDATION_BODY = """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.dates import ntz_literal
 from souk.schemas import KEYS, LOAD_MODES, LOADED_AT, landing_schema
+from souk.sinks.counted import write_counted
 from souk.sinks.store import path_exists
 
 
@@ -128,7 +129,11 @@ def rows_to_insert(target: DataFrame, incoming: DataFrame, key: str) -> DataFram
     return new.dropDuplicates([key]).select(*target.columns)
 
 
-def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The target after an insert that skips conflicting keys: target rows
-    are never updated, and inserting the same rows again adds nothing."""
-    return target.unionByName(rows_to_insert(target, incoming, key))
+def insert_if_absent(spark: SparkSession, path: str, incoming: DataFrame, key: str) -> int:
+    """Append to the stored table the incoming rows whose key it lacks.
+
+    Stored rows are never updated, and inserting the same rows again adds
+    nothing. Returns the number of rows added.
+    """
+    new = rows_to_insert(spark.read.parquet(path), incoming, key)
+    return write_counted(new, lambda rows: rows.write.mode("append").parquet(path))

@@ -219,13 +219,84 @@ def test_cutoff_precedence():
 
 def test_category_roots_follow_existing_parents(spark):
     from souk.plans.insights import category_roots
-    # Made-up tree: 1 <- 2 <- 3, 4 points at a missing parent, 5 and 6 form a cycle.
-    tree = spark.createDataFrame([(1, "A", None), (2, "B", 1), (3, "C", 2), (4, "D", 99), (5, "E", 6), (6, "F", 5)],
+    # Made-up tree: a chain of 20 below category 1; 40 names a missing parent; 51 leads into a cycle.
+    chain = [(n, "C", n - 1 if n > 1 else None) for n in range(1, 21)]
+    tree = spark.createDataFrame(chain + [(40, "D", 99), (50, "E", 52), (51, "F", 50), (52, "G", 50)],
                                  schemas.CATEGORIES)
-    roots = {r.category_id: (r.root_id, r.depth) for r in category_roots(tree, max_depth=5).collect()}
-    assert roots[1] == (1, 0) and roots[2] == (1, 1) and roots[3] == (1, 2)
-    assert roots[4] == (4, 0)
-    assert roots[5][1] == 5 and roots[6][1] == 5
+    roots = {r.category_id: (r.root_id, r.depth) for r in category_roots(tree).collect()}
+    assert [roots[n] for n in range(1, 21)] == [(1, n - 1) for n in range(1, 21)]
+    assert roots[40] == (40, 0)
+    assert roots[50] == roots[51] == roots[52] == (None, None)
+
+
+def test_running_sum_carries_the_total_past_null_values(spark):
+    from souk.operators.windows import ordered_rank
+    df = spark.createDataFrame([(1, "a", D("5.00")), (2, "a", D("3.00")), (3, "a", None), (4, "b", None)],
+                               "k bigint, g string, v decimal(33,2)")
+    out = {r.k: r.cum for r in ordered_rank(df, ["g"], "v", cumsum_col="cum", tiebreak=[F.col("k")]).collect()}
+    assert out == {1: D("5.00"), 2: D("8.00"), 3: D("8.00"), 4: None}
+
+
+def test_rows_without_a_group_are_numbered_in_ranges(spark):
+    from souk.operators.windows import sequence_in_group
+    rows = [(n * 3, None if n % 4 else n % 8) for n in range(500)]
+    df = spark.createDataFrame(rows, "k bigint, g bigint").repartition(5)
+    got = {r.k: r.seq for r in sequence_in_group(df, "g", "k", width_bits=6).collect()}
+    seen, want = {}, {}
+    for k, g in sorted(rows, key=lambda r: r[0]):
+        seen[g] = want[k] = seen.get(g, 0) + 1
+    assert got == want
+
+
+def test_reports_on_a_small_fact(spark):
+    day, next_day, load = T(2024, 3, 1), T(2024, 3, 2), T(2024, 3, 3)
+    o = orders(spark, [(1, 5, "delivered", D("2.00"), "cod", day, day, load),
+                       (2, 5, "returned", D("1.00"), "cod", next_day, next_day, load),
+                       (3, 6, "cancelled", D("9.00"), "cod", next_day, next_day, load)], loaded=True)
+    i = items(spark, [(1, 1, 7, 2, D("9.00"), load), (2, 1, 8, 1, D("4.00"), load), (3, 2, 7, 1, D("10.00"), load),
+                      (4, 3, 8, 5, D("4.00"), load)], loaded=True)
+    p = spark.createDataFrame([(7, 2, 26, "Bag", D("10.00"), 1, None, True), (8, 3, 26, "Hat", D("4.00"), 1, None, True)],
+                              schemas.PRODUCTS)
+    c = spark.createDataFrame([(26, "Wear", None)], schemas.CATEGORIES)
+    s = spark.createDataFrame([(2, "Shop", None, "Huế", D("4.5"), None), (3, "Den", None, None, None, None)],
+                              schemas.SELLERS)
+    fact = marts.fact_orders(staging.stg_order_items(i), staging.stg_orders(o), p)
+    products = marts.dim_products(staging.stg_products(p, c))
+
+    daily = [r[0:1] + r[7:] for r in map(tuple, reports.rpt_daily_revenue(fact, calendar(spark), products).collect())]
+    assert sorted(daily) == [
+        (dt.date(2024, 3, 1), "Wear", "delivered", "cod", 1, 3, D("22.00"), D("4.00"), 11.0, 22.0, 1),
+        (dt.date(2024, 3, 2), "Wear", "returned", "cod", 1, 1, D("10.00"), D("1.00"), 10.0, 16.0, 2)]
+    assert sorted(map(tuple, reports.rpt_product_performance(fact, products).collect())) == [
+        (7, "Bag", "Wear", 2, 2, 3, D("28.00"), 9.5, D("10.00"), -0.5, 1, 1, D("28.00"), 50.0),
+        (8, "Hat", "Wear", 3, 1, 1, D("4.00"), 4.0, D("4.00"), 0.0, 0, 2, D("32.00"), 0.0)]
+    assert sorted(map(tuple, reports.rpt_seller_ranking(fact, marts.dim_sellers(s), products).collect())) == [
+        (2, "Shop", "Huế", D("4.5"), "Wear", 2, 3, D("28.00"), 14.0, 1, 0, 1, 0.0, 50.0),
+        (3, "Den", None, None, "Wear", 2, 6, D("24.00"), 12.0, 0, 1, 2, 1.0, 0.0)]
+
+
+def test_checked_rows_are_stored_with_warnings_and_errors(spark, tmp_path):
+    from souk.operators.validation import ValidationError, validate_all
+    users = spark.createDataFrame([(1, "a", None), (None, "b", "b@x"), (2, "c", "c@x")], "user_id bigint, name string, email string")
+    v = Validator(users, "users").not_null("user_id", "email", "nickname")
+    checked = v.write_clean(lambda rows: rows.write.parquet(f"{tmp_path}/users"))
+    assert [r.user_id for r in spark.read.parquet(f"{tmp_path}/users").collect()] == [2]
+    assert checked.kept == 1 and len(checked.warnings) == 2 and not checked.passed and "nickname" in checked.errors[0]
+    clean, results = validate_all({"users": users, "other": spark.range(3)}, f"{tmp_path}/batch")
+    assert clean["users"].count() == 1 and clean["other"].count() == 3
+    assert {r.table: (r.kept, r.total_rejected) for r in results} == {"users": (1, 2), "other": (3, 0)}
+    with pytest.raises(ValidationError):
+        validate_all({"users": users.drop("email")}, f"{tmp_path}/bad")
+
+
+def test_strict_health_checks_name_every_empty_table(spark):
+    from souk.jobs.health import health_checks
+    fact = spark.createDataFrame([], "user_key bigint, product_key bigint, date_key int, status string, "
+                                     "total_amount decimal(23,2)")
+    tables = {"dim_users": spark.range(0), "dim_products": spark.range(1), "dim_sellers": spark.range(1),
+              "dim_date": calendar(spark), "fact_orders": fact}
+    with pytest.raises(Exception, match="dim_users.*fact_orders"):
+        health_checks(tables, strict=True)
 
 
 def test_ordered_running_sum_equals_window_sum(spark):

@@ -87,12 +87,13 @@ def test_load_all_skips_empty_and_keeps_old_contents(spark):
 
 
 def test_insert_if_absent_adds_only_new_keys_once(spark):
-    target = spark.createDataFrame([(1, "old")], "k bigint, v string")
+    path = scratch() + "/target"
+    spark.createDataFrame([(1, "old")], "k bigint, v string").write.parquet(path)
     incoming = spark.createDataFrame([(1, "new"), (2, "x"), (2, "y"), (None, "z")], "k bigint, v string")
-    once = landing.insert_if_absent(target, incoming, "k")
-    twice = landing.insert_if_absent(once, incoming, "k")
-    assert sorted((r.k, r.v) for r in once.collect())[0] == (1, "old")
-    assert once.count() == 2 and twice.count() == 2
+    assert landing.insert_if_absent(spark, path, incoming, "k") == 1
+    assert landing.insert_if_absent(spark, path, incoming, "k") == 0
+    stored = sorted((r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert stored in ([(1, "old"), (2, "x")], [(1, "old"), (2, "y")])
 
 
 def test_hand_off_omits_empty_tables(spark):

@@ -9,13 +9,14 @@ every edge between two lines is a boundary in one of the two chunkings and a
 shared passage is covered up to its rims.
 
 Chunks are compared by their bytes. The document with the smallest id keeps
-its copy; all others lose it. Chunks below ``min_chars`` (headings, signatures
-and other short lines that many clean texts share) always stay.
+its copy; all others lose it. Neighbouring chunks with the same keeper count as
+one passage. Passages below ``min_chars`` (headings, signatures and other short
+lines that many clean texts share) always stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_CHARS = 160
@@ -47,7 +48,10 @@ def _after(chunk: Column) -> Column:
 
 
 def line_chunks(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """Chunks of at least ``min_chars`` characters: doc_id, text_hash, chunk, content."""
+    """All chunks but blank ones: doc_id, text_hash, chunk, content.
+
+    Lines of ``min_chars`` characters or more are chunks of their own.
+    """
     split = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
     hashed = split.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
                           F.transform("lines", lambda x: F.length(x) >= min_chars).alias("long_lines"))
@@ -57,9 +61,19 @@ def line_chunks(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS)
     chunks = F.transform("ranges", lambda c: F.struct(
         c.alias("chunk"),
         F.array_join(F.slice("lines", _first(c) + 1, _after(c) - _first(c)), "\n").alias("content")))
-    return (ranged.select("doc_id", "text_hash", F.explode(
-        F.filter(chunks, lambda c: F.length(c["content"]) >= min_chars)).alias("c"))
-        .select("doc_id", "text_hash", "c.chunk", "c.content"))
+    return (ranged.select("doc_id", "text_hash", F.explode(chunks).alias("c"))
+            .select("doc_id", "text_hash", "c.chunk", "c.content").where(F.trim("content") != ""))
+
+
+def _passages(held: DataFrame) -> DataFrame:
+    """Join the chunks (doc_id, text_hash, keeper, chunk) that touch or overlap."""
+    own = ["doc_id", "text_hash", "keeper"]
+    ranges = held.select(*own, _first(F.col("chunk")).alias("first"), _after(F.col("chunk")).alias("after"))
+    before = Window.partitionBy(*own).orderBy("first", "after").rowsBetween(Window.unboundedPreceding, -1)
+    up_to = Window.partitionBy(*own).orderBy("first", "after").rowsBetween(Window.unboundedPreceding, 0)
+    begins = (F.col("first") > F.coalesce(F.max("after").over(before), F.lit(-1))).cast("int")
+    numbered = ranges.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(up_to))
+    return numbered.groupBy(*own, "passage").agg(F.min("first").alias("first"), F.max("after").alias("after"))
 
 
 def without_repeated_passages(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
@@ -74,14 +88,15 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", min_chars: in
     digest = F.unhex(F.md5("content")).alias("digest")
     repeated = (chunks.groupBy("content").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
                 .where("keeper < last").select(digest, "keeper"))
-    removed = (chunks.select("doc_id", "text_hash", "chunk", digest).join(repeated, "digest")
-               .where("doc_id <> keeper")
-               .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
-               .agg(F.collect_set("chunk").alias("gone")))
+    held = chunks.select("doc_id", "text_hash", "chunk", digest).join(repeated, "digest").where("doc_id <> keeper")
+    removed = (_passages(held).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
+               .agg(F.collect_set(F.struct("first", "after")).alias("held")))
     marked = docs.drop("removed_lines").join(
         removed, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64(text) == F.col("of_text")), "left")
-    gone = F.flatten(F.transform("gone", lambda c: F.sequence(_first(c), _after(c) - 1)))
-    lines = marked.select("*", F.when(F.col("gone").isNotNull(), F.split(text, "\n")).alias("all_lines"))
+    lines = marked.select("*", F.when(F.col("held").isNotNull(), F.split(text, "\n")).alias("all_lines"))
+    long_enough = F.filter("held", lambda p: F.length(F.array_join(
+        F.slice("all_lines", p["first"] + 1, p["after"] - p["first"]), "\n")) >= min_chars)
+    gone = F.flatten(F.transform(long_enough, lambda p: F.sequence(p["first"], p["after"] - 1)))
     kept = lines.select("*", F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), gone).alias("kept_lines"))
     shorter = F.array_join(F.transform("kept_lines", lambda i: F.get("all_lines", i)), "\n")
     return kept.select(

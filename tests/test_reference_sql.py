@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from souk.plans import insights, io, quality, relational, scalars, validation, warehouse
+from souk.plans import customers, history, insights, io, quality, relational, scalars, validation, warehouse
 from souk.warehouse.reference_sql import MODEL_INPUTS, reference_sql
 
 WAREHOUSE_MODELS = [m for m in MODEL_INPUTS]
@@ -63,6 +63,10 @@ PLANS = [
     (io, "incremental_orders", "CHANGED_ORDERS_SQL"),
     (io, "incremental_order_items", "LINES_OF_CHANGED_ORDERS_SQL"),
     (io, "stamp_loaded_at", "STAMPED_LINES_SQL"),
+    (customers, "customer_cohort_retention", "COHORT_RETENTION_SQL"),
+    (customers, "products_bought_together", "PRODUCT_PAIRS_SQL"),
+    (customers, "seller_email_conflicts", "SELLER_EMAIL_CONFLICTS_SQL"),
+    (history, "landing_reload_audit", "LANDING_RELOADS_SQL"),
     (insights, "category_tree_revenue", "CATEGORY_TREE_REVENUE_SQL"),
     (insights, "delivery_times", "DELIVERY_TIMES_SQL"),
     (insights, "seller_delivery_performance", "SELLER_DELIVERY_PERFORMANCE_SQL"),

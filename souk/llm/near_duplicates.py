@@ -10,10 +10,11 @@ similarity 0.8 miss each other in all but one region with a chance below
 Links are confirmed on the full sets in three passes, each over pairs that are
 not yet in one component: first a class and the region head it meets most
 often, then all heads and the neighbours with the longest common prefix (the
-order goes on with deeper hashes where a region is large), and at last whatever
-pair of a region still lies in different components. A large family of near
-copies is thus joined by about one comparison per member, and no pair of
-different components goes unseen.
+order goes on with deeper hashes where a region is large), and at last the
+pairs of a region that still lie in different components, as far as their
+distance from what their family has in common lets them be similar. A large
+family of near copies thus takes a few comparisons per member, and no link
+between different components is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
@@ -173,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5, p
     joined = components(_confirmed(nearest, sets, percent))
     more = _apart(to_first.select("a", "b").union(neighbours.select("a", "b")).distinct(), joined)
     joined = components(_confirmed(more, sets, percent).union(joined.select("component", "id")))
-    rest = _apart(_split_regions(members, joined), joined)
+    rest = _possible_links(members, joined, sets, percent)
     joined = components(_confirmed(rest, sets, percent).union(joined.select("component", "id")))
 
     grouped = (sketched.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
@@ -184,23 +185,55 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5, p
                           F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
 
 
-def _split_regions(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of different components that meet in enough regions.
+def _families(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """family, id, root: who meets whom in regions that hold several components.
 
-    In each region, the members outside its most frequent root are compared
-    with all others.
+    The most frequent root of a region names its family; whoever meets it often
+    enough belongs to the family, also while in another component.
     """
     rooted = members.join(joined, "id", "left").select("region", "id", F.coalesce("component", "id").alias("root"))
-    per_root = rooted.groupBy("region", "root").agg(F.count("*").alias("k"))
-    main = per_root.groupBy("region").agg(F.max_by("root", F.struct("k", "root")).alias("main"),
-                                          F.count("*").alias("roots")).where("roots > 1").select("region", "main")
-    split = rooted.join(main, "region")
-    few = split.where("root <> main").select("region", F.col("id").alias("x"), F.col("root").alias("root_x"))
-    pairs = few.join(split.select("region", F.col("id").alias("y"), F.col("root").alias("root_y"), "main"), "region")
-    # Two members outside the main root meet from both sides; count one of them.
-    pairs = pairs.where("root_x <> root_y and (root_y = main or x < y)")
-    return (pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .agg(F.count("*").alias("meetings")).where(F.col("meetings") >= LEAST_MEETINGS).select("a", "b"))
+    main = (rooted.groupBy("region", "root").agg(F.count("*").alias("k")).groupBy("region")
+            .agg(F.max_by("root", F.struct("k", "root")).alias("family"), F.count("*").alias("roots"))
+            .where("roots > 1").select("region", "family"))
+    met = (rooted.join(main, "region").groupBy("family", "id", "root").agg(F.count("*").alias("meetings"))
+           .where(F.col("meetings") >= LEAST_MEETINGS).drop("meetings"))
+    mixed = (met.groupBy("family").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("rows"))
+             .where("low <> high").select("family", "rows"))
+    return met.join(mixed, "family")
+
+
+def _possible_links(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components of a family that can be similar enough.
+
+    Every member is compared with the shingles that most of its family holds,
+    not with every other member. Two members share at most the smaller of their
+    usual parts plus the rare shingles both hold, which rules out nearly all
+    pairs: the rest share rare shingles or are both close to the usual set.
+    """
+    rows = stored(_families(members, joined).join(sets.withColumnRenamed("doc_id", "id"), "id"), "families")
+    usual = (rows.select("family", "rows", F.explode("shingles").alias("s")).groupBy("family", "rows", "s")
+             .agg(F.count("*").alias("n")).where("2 * n > rows").groupBy("family").agg(F.collect_list("s").alias("usual")))
+    held = F.coalesce("usual", F.array().cast("array<bigint>"))
+    described = stored(rows.join(usual, "family", "left").select(
+        "family", "id", "root", F.size("shingles").alias("n"), F.size(F.array_intersect("shingles", held)).alias("common"),
+        F.array_except("shingles", held).alias("rare")), "described")
+
+    def enough(shared: Column, sizes: Column) -> Column:
+        return shared * (100 + percent) >= sizes * percent
+
+    other = described.select("family", *(F.col(c).alias(f"{c}_b") for c in ("id", "root", "n", "common", "rare")))
+    apart = F.col("root") != F.col("root_b")
+    usual_part, sizes = F.least("common", "common_b"), F.col("n") + F.col("n_b")
+    outside = described.where("root <> family")
+    by_rare = (outside.withColumn("s", F.explode("rare")).drop("rare")
+               .join(other.withColumn("s", F.explode("rare_b")).drop("rare_b"), ["family", "s"]).where(apart)
+               .groupBy("family", "id", "id_b", "n", "n_b", "common", "common_b").agg(F.count("*").alias("shared"))
+               .where(enough(usual_part + F.col("shared"), sizes)))
+    smallest = described.groupBy("family").agg(F.min("n").alias("smallest"))
+    by_usual = (outside.join(smallest, "family").where(enough(F.col("common"), F.col("n") + F.col("smallest")))
+                .drop("smallest", "rare").join(other.drop("rare_b"), "family").where(apart & enough(usual_part, sizes)))
+    return by_rare.select("id", "id_b").union(by_usual.select("id", "id_b")).select(
+        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

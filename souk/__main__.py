@@ -6,7 +6,9 @@
     python -m souk health   --warehouse DIR [--as-of D]
     python -m souk nightly  --source DIR --warehouse DIR [--run-date D]
 
-``--source`` is a folder of shop tables (``src_<table>.parquet``); the
+``--source`` is a folder of shop tables (``src_<table>.parquet``) or the JDBC URL
+of the shop database; ``--property user=etl`` (repeatable) sets connection
+properties, and SHOP_DB_PASSWORD in the environment gives the password. The
 warehouse folder holds the landing tables, views and rebuilt tables. The
 session comes from ``spark-submit`` (master, memory, shared folders). A job
 exits with status 1 when a validation error, data test or health check fails.
@@ -17,17 +19,31 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
+import os
 import sys
 
+from pyspark.sql import SparkSession
+
 from souk.config import build_session
 from souk.jobs import backfill, build, health, ingest, nightly
 from souk.quality.checks import CheckFailed
 from souk.operators.validation import ValidationError
 from souk.sinks.landing import write_landing
 from souk.sinks.store import WarehouseStore
+from souk.sources.extract import TableReader
+from souk.sources.jdbc import ShopDatabase
 from souk.sources.tables import source_table
 
 
+def _reader(spark: SparkSession, args: argparse.Namespace) -> TableReader:
+    if not args.source.startswith("jdbc:"):
+        return lambda table: source_table(spark, args.source, table)
+    properties = dict(p.split("=", 1) for p in args.property)
+    if os.environ.get("SHOP_DB_PASSWORD"):
+        properties["password"] = os.environ["SHOP_DB_PASSWORD"]
+    return ShopDatabase(spark, args.source, properties)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="souk", description="Marketplace warehouse jobs on Spark")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -37,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--date", help="cut-off date or datetime (default: yesterday)")
     p.add_argument("--full-load", action="store_true")
     p.add_argument("--loaded-at")
+    p.add_argument("--property", action="append", default=[])
     p = sub.add_parser("backfill", help="load users, orders and lines from CSV exports")
     p.add_argument("--csv-dir", required=True, help="folder with users.csv, orders.csv, order_items.csv")
     p.add_argument("--warehouse", required=True)
@@ -51,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("nightly", help="ingest, build with tests, health checks")
     p.add_argument("--source", required=True)
     p.add_argument("--warehouse", required=True)
+    p.add_argument("--property", action="append", default=[])
     p.add_argument("--run-date", default=dt.date.today().isoformat())
     return parser
 
@@ -62,9 +80,10 @@ def main(argv: list[str] | None = None) -> int:
     store = WarehouseStore(spark, args.warehouse)
     try:
         if args.job == "ingest":
-            result = ingest.daily_ingest(spark, lambda t: source_table(spark, args.source, t), store, args.date,
+            result = ingest.daily_ingest(spark, _reader(spark, args), store, args.date,
                                          full_load=args.full_load, loaded_at=args.loaded_at)
             result.frame(spark).show(truncate=False)
+            result.rules_frame(spark).show(60, truncate=False)
         elif args.job == "backfill":
             paths = {t: f"{args.csv_dir.rstrip('/')}/{t}.csv" for t in ("users", "orders", "order_items")}
             tables = backfill.backfill(
@@ -87,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
             result = health.health_checks(health.stored_tables(store), dt.date.fromisoformat(args.as_of))
             result.frame(spark).show(truncate=False)
         else:
-            result = nightly.nightly_run(spark, lambda t: source_table(spark, args.source, t), store,
+            result = nightly.nightly_run(spark, _reader(spark, args), store,
                                          dt.date.fromisoformat(args.run_date))
             result.frame(spark).show(truncate=False)
             if result.errors:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from souk.__main__ import main
 from souk.jobs import backfill, build, ingest
 from souk.operators.validation import ValidationError
+from souk.sinks.jdbc import append_jdbc
 from souk.sinks.landing import write_landing
 from souk.sinks.store import WarehouseStore
+from souk.sources.extract import changed_order_items, changed_orders
+from souk.sources.jdbc import ShopDatabase
 from souk.sources.tables import source_table
 
 
@@ -53,6 +57,24 @@ def test_ingest_fails_before_landing_on_rule_error(spark, small_dir):
     assert not store.exists(store.landing_path("orders"))
 
 
+def test_ingest_from_a_database_fetches_only_changes(spark, small_dir):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"  # seen by this process only
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    for table in ("users", "sellers", "categories", "products", "orders", "order_items"):
+        append_jdbc(source_table(spark, small_dir, table), url, table, driver)
+    shop, since = ShopDatabase(spark, url, driver, num_partitions=2), dt.date(2026, 12, 1)
+    orders = changed_orders(source_table(spark, small_dir, "orders"), since)
+    assert sorted(shop.changed_orders(since).collect()) == sorted(orders.collect())
+    lines = changed_order_items(source_table(spark, small_dir, "order_items"), orders)
+    assert 0 < shop.changed_order_items(since).count() == lines.count()
+    from_files = ingest.daily_ingest(spark, reader(spark, small_dir), WarehouseStore(spark, scratch()), since)
+    from_database = ingest.daily_ingest(spark, shop, WarehouseStore(spark, scratch()), since)
+    assert from_database.tables == from_files.tables
+    rules = from_database.rules_frame(spark).where("table = 'orders'").collect()
+    counts = {(r.rule, r.column): r.rows for r in rules}
+    assert counts["extracted", "*"] == sum(counts.values()) - counts["extracted", "*"]
+
+
 def test_empty_batch_keeps_old_landing_contents(spark, small_dir):
     store = WarehouseStore(spark, scratch())
     ingest.daily_ingest(spark, reader(spark, small_dir), store, full_load=True, loaded_at="2024-01-02 01:00:00")

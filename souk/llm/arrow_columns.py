@@ -1,6 +1,6 @@
 """Add a column that Arrow-batched Python computes from one other column.
 
-Batches are cut so that each holds a few megabytes of the input column: memory
+Batches are cut so that each holds about a megabyte of the input column: memory
 stays bounded by the longest single value, not by the rows of a batch.
 """
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED_MATCHES = 400_000
+REMEMBERED_MATCHES = 200_000
 LONG_MATCH = 64
 DECODED_AT_ONCE = 1 << 18
 

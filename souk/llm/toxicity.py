@@ -193,13 +193,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text",
     ``labels`` has doc_id and label (0 or 1). About ``most_examples`` of them,
     chosen by the hash of doc_id, are used at most; null labels are left out.
     Null and empty texts, and texts without a telling root, get the share of
-    positive labels among such examples. Without labels, the score is 0.5.
+    positive labels among such examples. Where no root tells the labels apart
+    (as without labels), every score is 0.5.
     """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
         F.max("label").cast("int").alias("label"))
     share = min(1.0, most_examples / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     roots = telling_roots(docs.select("doc_id", F.col(text).alias("text")).join(chosen, "doc_id").select("text", "label"))
+    if not roots:
+        return docs.select("doc_id", F.lit(0.5).alias("score"), F.array().cast("array<long>").alias("nearest"))
 
     def start_describing():
         describer = Describer(roots)

@@ -7,8 +7,9 @@ columns ascending, NULLs last). The rule is a minimum over a composite
 sort key, so the state is one row per order and old versions never
 accumulate. Each micro-batch emits the orders it changed; the sink writes
 them to a folder named by the batch id, overwriting on replay, so a restart
-from the checkpoint neither loses a load nor applies one twice. The current
-table is the last emitted row of each order.
+from the checkpoint neither loses a load nor applies one twice.
+``publish_current_orders`` merges the batches since its last call into the
+stored current-orders table.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.schemas import landing_schema
+from souk.sinks.store import WarehouseStore
 
 PAYLOAD = ["order_id", "user_id", "status", "shipping_fee", "payment_method", "created_at", "updated_at",
            "_loaded_at"]
 BATCH = "batch_id"
+TABLE = "current_orders"
 
 
 def _micros(ts: Column) -> Column:
@@ -68,8 +71,17 @@ def run_stream(spark: SparkSession, loads_dir: str, output_dir: str, checkpoint_
     return query
 
 
-def current_orders(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current-orders table: the last emitted version of each order."""
-    emitted = spark.read.parquet(output_dir)
+def publish_current_orders(store: WarehouseStore, changes_dir: str) -> DataFrame:
+    """Bring the stored current-orders table up to date and return it.
+
+    Only batches newer than the stored table are read from ``changes_dir``;
+    the last one that holds an order gives its current version.
+    """
+    rows = store.spark.read.parquet(changes_dir)
+    if store.has_table(TABLE):
+        before = store.table(TABLE)
+        merged = before.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+        rows = rows.where(F.col(BATCH) > merged).unionByName(before)
     last = Window.partitionBy("order_id").orderBy(F.col(BATCH).desc())
-    return emitted.withColumn("__rn", F.row_number().over(last)).where(F.col("__rn") == 1).select(*PAYLOAD)
+    store.write_table(TABLE, rows.withColumn("__rn", F.row_number().over(last)).where("__rn = 1").select(*PAYLOAD, BATCH))
+    return store.table(TABLE).select(*PAYLOAD)

@@ -21,7 +21,7 @@ from souk.sources.csv import read_csv_export
 from souk.sources.handoff import hand_off
 from souk.sources.jdbc import read_full_table
 from souk.sources.tables import table_path
-from souk.streaming.current_orders import current_orders, current_versions, run_stream
+from souk.streaming.current_orders import current_versions, publish_current_orders, run_stream
 from souk.warehouse import marts, staging
 from souk.warehouse.reference_sql import reference_sql
 from souk.warehouse.views import staging_view_sql
@@ -141,6 +141,7 @@ def test_jdbc_round_trip_keeps_values_and_types(spark):
 def test_stream_restart_matches_batch_result(spark):
     root = scratch()
     loads, out, ckpt = f"{root}/loads", f"{root}/out", f"{root}/ckpt"
+    store = WarehouseStore(spark, f"{root}/warehouse")
     rows = []
     for day in range(1, 7):
         for order in range(1, 6):
@@ -150,8 +151,9 @@ def test_stream_restart_matches_batch_result(spark):
     for wave in (df.where(F.dayofmonth("_loaded_at") <= 3), df.where(F.dayofmonth("_loaded_at") > 3)):
         wave.repartition(3).write.mode("append").parquet(loads)
         run_stream(spark, loads, out, ckpt, files_per_batch=2)
+        publish_current_orders(store, out)
     run_stream(spark, loads, out, ckpt, files_per_batch=2)
-    got = sorted(current_orders(spark, out).collect())
+    got = sorted(publish_current_orders(store, out).collect())
     assert got == sorted(staging.stg_orders(df).collect()) == sorted(current_versions(df).collect())
 
 

@@ -1,8 +1,9 @@
 """Write pages as WARC files and read them back, past damaged parts.
 
 A page whose payload equals that of a later page becomes a revisit record that
-points at it. Spark writes the records through its text writer: a record is
-UTF-8 text, and the two line breaks that end every record are the separator.
+points at it. Every record is a gzip member of its own, so damage to one leaves
+the others readable. Spark's text writer stores the members as they are; what
+it puts after each is an empty member, which unpacks to nothing.
 
 The reader checks each record (version line, lengths, end marks, payload
 digest). Where a check fails, it searches for the next compressed member or
@@ -12,6 +13,8 @@ bytes between as a gap.
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -21,13 +24,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from souk.config import shared_root
+from souk.llm.arrow_columns import with_computed
 
 LEAST_REVISITED = 1000
 RECORDS_PER_FILE = 5000
 RECORD_URI = "urn:page:"
+UNPACKED_AT_ONCE = 1 << 15
 _MEMBER = b"\x1f\x8b\x08"
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"^WARC/1\.[01]\r\n", re.MULTILINE)
 RECORD_SCHEMA = ("file string, start long, length long, problem string, type string, record_id string, uri string, "
@@ -79,10 +86,16 @@ def record_text(written_at: str) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, written_at: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one record per row of ``pages`` (page_id, url, html) to gzip files below ``path``."""
-    (with_revisits(pages).select(record_text(written_at).alias("record"))
-     .write.option("compression", "gzip").option("lineSep", _END.decode())
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    """Write one gzip member per row of ``pages`` (page_id, url, html) to files below ``path``."""
+    def start():
+        def compute(column: pa.Array) -> list[pa.Array]:
+            return [pa.array([gzip.compress(value.encode() + _END, mtime=0) for value in column.to_pylist()], pa.binary())]
+        return compute
+
+    records = with_revisits(pages).select(record_text(written_at).alias("record"))
+    (with_computed(records, "record", [("member", BinaryType())], start).select(F.col("member").cast("string"))
+     .write.option("compression", "none").option("encoding", "ISO-8859-1")
+     .option("lineSep", _EMPTY_MEMBER.decode("latin-1")).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -90,14 +103,19 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def parse_record(data: bytes, start: int) -> tuple[int, dict] | str:
-    """The end and the fields of the record at ``start``, or what is wrong with it."""
+def parse_record(data: bytes, start: int, damaged: bool = False) -> tuple[int, dict] | str:
+    """The end and the fields of the record at ``start``, or what is wrong with it.
+
+    From ``damaged`` data, only a record with a digest is taken.
+    """
     if not _VERSION.match(data[start:start + 10]):
         return "no version line"
     head_end = data.find(_END, start)
     if head_end < 0:
         return "headers do not end"
     head = _fields(data[start:head_end])
+    if not head.get("warc-record-id"):
+        return "no record id"
     if not head.get("content-length", "").isdigit():
         return "no content length"
     begin = head_end + len(_END)
@@ -113,6 +131,10 @@ def parse_record(data: bytes, start: int) -> tuple[int, dict] | str:
         if not mark:
             return "HTTP headers do not end"
     digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
+    if re.fullmatch("[A-Z2-7]{32}", digest):
+        digest = base64.b32decode(digest).hex()
+    if damaged and not re.fullmatch("[0-9a-f]{40}", digest):
+        return "no digest to check damaged data by"
     if head.get("warc-type") == "revisit":
         payload = None
     else:
@@ -126,11 +148,11 @@ def parse_record(data: bytes, start: int) -> tuple[int, dict] | str:
         "payload_bytes": size, "payload_digest": digest, "payload": payload}
 
 
-def read_stream(data: bytes) -> Iterator[dict]:
+def read_stream(data: bytes, damaged: bool = False) -> Iterator[dict]:
     """Records and gaps of an uncompressed archive, in order."""
     at, gap, problem = 0, None, None
     while at < len(data):
-        parsed = parse_record(data, at)
+        parsed = parse_record(data, at, damaged)
         if isinstance(parsed, str):
             gap, problem = (at, parsed) if gap is None else (gap, problem)
             following = _VERSION.search(data, at + 1)
@@ -146,6 +168,26 @@ def read_stream(data: bytes) -> Iterator[dict]:
         yield {"start": gap, "length": len(data) - gap, "problem": problem}
 
 
+def unpack_member(data: bytes, at: int) -> tuple[bytes, int | None, str | None]:
+    """What the gzip member at ``at`` holds up to its end or damage, its end, and what is wrong with it."""
+    unpacked, unpack, fed = [], zlib.decompressobj(wbits=31), at
+    while fed < len(data) and not unpack.eof:
+        before, piece = unpack.copy(), data[fed:fed + UNPACKED_AT_ONCE]
+        try:
+            unpacked.append(unpack.decompress(piece))
+        except zlib.error as error:
+            # A call that fails returns nothing, so the piece goes in again byte by byte.
+            try:
+                for i in range(len(piece)):
+                    unpacked.append(before.decompress(piece[i:i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(unpacked), None, str(error)
+        fed += len(piece)
+    end = fed - len(unpack.unused_data) if unpack.eof else None
+    return b"".join(unpacked), end, None if unpack.eof else "member is cut off"
+
+
 def read_archive(data: bytes) -> Iterator[dict]:
     """Records and gaps of an archive file, plain or in gzip members.
 
@@ -163,23 +205,15 @@ def read_archive(data: bytes) -> Iterator[dict]:
             if member < 0:
                 return
             at = member
-        unpacked, problem, fed = [], None, at
-        unpack = zlib.decompressobj(wbits=31)
-        try:
-            while fed < len(data) and not unpack.eof:
-                unpacked.append(unpack.decompress(data[fed:fed + (1 << 20)]))
-                fed += 1 << 20
-        except zlib.error as error:
-            problem = str(error)
         # What was unpacked before the damage still holds records that pass their checks.
-        found = b"".join(unpacked)
-        yield from read_stream(found)
-        if unpack.eof:
-            at = min(fed, len(data)) - len(unpack.unused_data)
+        found, member_end, problem = unpack_member(data, at)
+        yield from read_stream(found, damaged=member_end is None)
+        if member_end is not None:
+            at = member_end
             continue
         following = data.find(_MEMBER, at + 1)
         end = len(data) if following < 0 else following
-        yield {"start": at, "length": end - at, "problem": problem or "member is cut off"}
+        yield {"start": at, "length": end - at, "problem": problem}
         at = end
 
 

@@ -126,6 +126,26 @@ def test_reader_goes_on_after_damage(packed):
     assert list(warc.read_archive(b"")) == []
 
 
+def test_records_before_damage_in_a_large_member_stay():
+    rng = random.Random(14)
+    records = [_record(n, rng.randbytes(3000)) for n in range(10)]
+    packed = bytearray(gzip.compress(b"".join(records)))
+    packed[len(packed) * 7 // 10 + 1500:] = b"\xff" * 4000  # damage made up for the test
+    rows = [r for r in warc.read_archive(bytes(packed)) if "problem" not in r]
+    assert [r["record_id"][-1] for r in rows] == list("0123456")
+
+
+def test_one_damaged_byte_costs_one_written_record(spark, tmp_path):
+    pages = spark.createDataFrame([(n, "u", f"<p>{n}</p>" * 50) for n in range(40)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/w")
+    for file in tmp_path.glob("w/part-*"):
+        data = bytearray(file.read_bytes())
+        assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len([r for r in warc.read_archive(bytes(data))])
+        data[len(data) // 2] ^= 255  # damage made up for the test
+        rows = list(warc.read_archive(bytes(data)))
+        assert len([r for r in rows if "problem" not in r]) >= gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\n") - 1
+
+
 def test_benchmark_items_are_found_with_edits_only(spark, documents):
     rng = random.Random(8)
     words = [f"{a}{b}" for a in ("ber", "lin", "tos", "ka", "mure") for b in ("da", "ne", "sil", "or")]

@@ -30,6 +30,10 @@ MOST_REPEATED_PERCENT = 50
 BAND = 3.0
 STEADY_TOKENS = 1000
 LEAST_DOCUMENTS = 20
+# So many single-byte tokens above the middle are normal in any text, and in any STEADY_TOKENS of
+# a long one: three characters that the vocabulary lacks.
+STRAY_BYTES = 12
+LINE_ENDS = ("<0x0A>", "<0x0D>")
 SALTS = 32
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\v\f"
@@ -62,7 +66,7 @@ def text_counts(text: str) -> list[int]:
 
 
 def token_measures(ids: np.ndarray, is_byte: np.ndarray, characters: int) -> list[float | None]:
-    """Characters per token, share of single-byte tokens, and entropy as a share of its maximum."""
+    """Characters per token, share of single-byte tokens (``is_byte``), and entropy as a share of its maximum."""
     if len(ids) < 2:
         return [None, None, None]
     share = np.bincount(ids) / len(ids)
@@ -77,7 +81,9 @@ def with_measures(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
 
     def start():
         tokeniser = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        is_byte = np.array([tokeniser.is_byte(i) for i in range(tokeniser.get_piece_size())])
+        # The vocabulary has line ends as bytes only; they say nothing about the fit.
+        is_byte = np.array([tokeniser.is_byte(i) and tokeniser.id_to_piece(i) not in LINE_ENDS
+                            for i in range(tokeniser.get_piece_size())])
 
         def row(value: str) -> list:
             ids = np.array(tokeniser.encode(value, num_threads=1), dtype=np.int32)
@@ -126,17 +132,19 @@ def quality_verdicts(docs: DataFrame, model: bytes, text: str = "text", language
 
     Rejected are texts with few words, texts mostly of repeated runs of words,
     and texts with fewer characters per token, more single bytes or less
-    entropy than the band of their language allows. A null language is one of
-    its own. An empty text fails.
+    entropy than the band of their language allows. A measure that is the same in
+    most texts of a language rejects none of the others by that alone. A null
+    language is one of its own. An empty text fails.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT)
     measured = stored(with_measures(docs.select("doc_id", F.col(language).alias("lang"), F.col(text).alias("text")), model)
                       .drop("text").withColumn("base_failed", failed), "measures")
     judged = _beside(measured.withColumn("language", F.coalesce("lang", F.lit(""))), language_bands(measured))
     limits = {m: BAND * F.col(f"{m}_range") for m in MEASURES}
-    odd = ((F.abs(_distance("chars_per_token")) > limits["chars_per_token"])
-           | (_distance("byte_share") > 2 * limits["byte_share"])
-           | (_distance("token_entropy") < -limits["token_entropy"]))
+    stray = STRAY_BYTES / F.sqrt(F.least("n_tokens", F.lit(STEADY_TOKENS)))
+    odd = ((F.abs(_distance("chars_per_token")) > limits["chars_per_token"]) & (limits["chars_per_token"] > 0)
+           | (_distance("byte_share") > F.greatest(2 * limits["byte_share"], stray))
+           | (_distance("token_entropy") < -limits["token_entropy"]) & (limits["token_entropy"] > 0))
     return judged.select("doc_id", *COUNTS, *MEASURES, "base_failed",
                          (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"))
 

@@ -70,6 +70,16 @@ def test_quality_band_rejects_symbol_noise_and_keeps_prose(spark, documents):
     assert len(kept & set(range(60))) >= 57 and not kept & {60, 61, 62}
 
 
+def test_line_ends_and_stray_characters_do_not_reject_prose(spark, documents):
+    rng = random.Random(15)
+    words = "the river runs past old stone houses where people meet and talk about weather food music".split()
+    prose = [" ".join(rng.choice(words) + rng.choice(["", "", "ly", "er"]) for _ in range(150)) for _ in range(60)]
+    changed = [prose[0].replace(" ", "\n", 1), prose[1] + " \U0001f9ff"]
+    rows = {r.doc_id: r for r in fertility.quality_verdicts(documents(prose + changed), fertility.read_model()).collect()}
+    assert rows[0].kept and rows[1].kept and rows[60].kept and rows[61].kept
+    assert rows[60].byte_share == 0 < rows[61].byte_share
+
+
 PAGE = """<html><head><title>No</title><script>var a="</p>";</script></head><body><header>Site</header>
 <nav><ul><li><a href=x>Menu</a></ul></nav><div class="cookie notice">We use</div><article><h1>The  title</h1>
 <p>First &amp; long paragraph with <b>bold</b> words<br>and more of them to read.<p>Second paragraph, just as long as the first one.

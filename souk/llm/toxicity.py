@@ -24,14 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from souk.llm.arrow_columns import with_computed
+from souk.llm.near_duplicates import near_duplicate_groups
 from souk.llm.storage import stored
 
 ROOT_LETTERS = range(3, 8)
-# A root counts if chance explains its link with the label this badly (log-likelihood
-# ratio), also measured against the strongest root: copies of one text tie all its words
-# to one label, but only weakly.
+# A root counts if chance explains its link with the label this badly (log-likelihood ratio).
 LEAST_EVIDENCE = 30.0
-LEAST_SHARE_OF_BEST = 0.05
 MOST_ROOTS = 5000
 MOST_EXAMPLES = 20_000
 COUNTS = (1, 2, 3, 5, 8)
@@ -149,39 +147,54 @@ def _evidence(positive: Column, rows: Column, all_positive: int, all_rows: int)
 
 
 def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts per term, label and group of near copies; texts without copies are counted together."""
     for frame in frames:
         for start in range(0, len(frame), 1000):
-            rows, positive = Counter(), Counter()
-            for text, label in zip(frame["text"][start:start + 1000], frame["label"][start:start + 1000]):
-                own = {t for word in set(_words(text.lower())) for t in word_terms(word)}
-                rows.update(own)
-                if label:
-                    positive.update(own)
-            yield pd.DataFrame({"term": list(rows), "rows": list(rows.values()), "positive": [positive[t] for t in rows]})
+            for (label, copied), part in frame[start:start + 1000].groupby(["label", "copied"]):
+                rows = Counter()
+                for text in part["text"]:
+                    rows.update({t for word in set(_words(text.lower())) for t in word_terms(word)})
+                yield pd.DataFrame({"term": list(rows), "label": label, "copied": copied, "rows": list(rows.values())})
+
+
+def _with_copies(texts: DataFrame) -> DataFrame:
+    """Add ``copied``: the group of near copies with the same label, or 0 for a text of its own."""
+    groups = near_duplicate_groups(texts.select(F.xxhash64("text").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("of_text"), "component_id")
+    grouped = texts.join(groups, F.xxhash64("text") == F.col("of_text"))
+    sizes = grouped.groupBy("component_id", "label").agg(F.count("*").alias("copies")).where("copies > 1")
+    return grouped.join(sizes, ["component_id", "label"], "left").select(
+        "text", "label", F.when(F.col("copies").isNotNull(), F.col("component_id")).otherwise(0).alias("copied"))
 
 
 def telling_roots(examples: DataFrame) -> list[str]:
     """Word roots that positive examples (text, label) hold far more often than others.
 
-    Equal texts count once. Of a root and its longer or shorter forms only the
-    most telling stays.
+    Equal texts count once, and so does a term in near copies with one label:
+    otherwise copies of one text would tie all its words to that label. Of a root
+    and its longer or shorter forms only the most telling stays.
     """
     texts = examples.where("text is not null").groupBy("text").agg(F.max("label").alias("label"))
     texts = stored(texts, "labelled")
-    rows, positive = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < positive < rows:
+    if texts.select("label").distinct().count() < 2:
         return []
-    terms = texts.mapInPandas(_count_terms, "term string, rows long, positive long").groupBy("term").agg(
-        F.sum("rows").alias("rows"), F.sum("positive").alias("positive"))
+    texts = stored(_with_copies(texts), "copies")
+    own = F.col("copied") == 0
+    rows, positive = (texts.groupBy("label", "copied").agg(F.count("*").alias("n"))
+                      .select("label", F.when(own, F.col("n")).otherwise(1).alias("n"))
+                      .agg(F.sum("n"), F.sum(F.col("label") * F.col("n"))).first())
+    terms = (texts.mapInPandas(_count_terms, "term string, label int, copied long, rows long")
+             .groupBy("term", "label", "copied").agg(F.sum("rows").alias("n"))
+             .select("term", "label", F.when(own, F.col("n")).otherwise(1).alias("n"))
+             .groupBy("term").agg(F.sum("n").alias("rows"), F.sum(F.col("label") * F.col("n")).alias("positive")))
     evidence = _evidence(F.col("positive"), F.col("rows"), positive, rows)
     found = (terms.where((F.col("positive") * rows > F.col("rows") * positive) & (evidence >= LEAST_EVIDENCE))
              .select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), F.length("term").desc(), "term")
              .limit(MOST_ROOTS).collect())
     roots: list[str] = []
-    for term, strength in found:
+    for term, _ in found:
         plain = term.rstrip("$")
-        if strength >= LEAST_SHARE_OF_BEST * found[0].evidence and not any(
-                plain.startswith(r.rstrip("$")) or r.startswith(plain) for r in roots):
+        if not any(plain.startswith(r.rstrip("$")) or r.startswith(plain) for r in roots):
             roots.append(term)
     return roots
 

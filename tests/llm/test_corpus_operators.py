@@ -135,6 +135,16 @@ def test_toxicity_learns_the_label(spark, documents):
     assert sum(right) / len(right) >= 0.97
 
 
+def test_a_rare_telling_word_stays_and_near_copies_count_once(spark):
+    rng = random.Random(12)
+    rows = [(_text(rng, 30), 0) for _ in range(900)] + [(_text(rng, 30) + " grumbol", 1) for _ in range(220)]
+    rows += [(_text(rng, 30) + " zwackers", 1) for _ in range(14)]
+    copied = [f"{a}{b}q" for a in "bdfghjklmn" for b in ("ix", "ax", "ox", "ux", "ex", "yx")]
+    rows += [(" ".join([*copied[:-1], f"{rng.choice(WORDS)}{i}"]), 1) for i in range(40)]
+    roots = toxicity.telling_roots(spark.createDataFrame(rows, "text string, label int"))
+    assert sorted(r[:3] for r in roots) == ["gru", "zwa"]
+
+
 def test_toxicity_without_labels_is_undecided(spark, documents):
     none = spark.createDataFrame([], "doc_id long, label int")
     assert [r.score for r in toxicity.toxicity_scores(documents(["a b"]), none).collect()] == [0.5]

@@ -1,102 +1,73 @@
-"""Remove passages that repeat across documents, by content-defined line chunks.
-
-Lines are grouped into chunks whose boundaries depend only on the lines beside
-them, so an insertion elsewhere in a document shifts no boundary: a cyclic
-rolling hash over the hashes of the last two lines decides whether a chunk ends
-there. A long line is a chunk of its own. Each text is chunked twice, once
-ending chunks where a bit of the rolling hash is 0 and once where it is 1, so
-every edge between two lines is a boundary in one of the two chunkings and a
-shared passage is covered up to its rims.
-
-Chunks are compared by their bytes. The document with the smallest id keeps
-its copy; all others lose it. Neighbouring chunks with the same keeper count as
-one passage. Passages below ``min_chars`` (headings, signatures and other short
-lines that many clean texts share) always stay.
+"""Remove passages of whole lines that repeat across documents.
+
+A window is the shortest run of lines that begins, or ends, at a given line and
+holds at least ``min_chars`` characters. It depends on its own lines only, so
+whatever surrounds a passage shifts none of its windows. Every line of a shared
+passage of ``min_chars`` or more lies in a window that begins in the passage or
+in the one that ends with it: comparing all windows finds each such passage
+from its first line to its last.
+
+Windows are compared by their SHA-256. The document with the smallest id keeps
+its copy; all others lose it. Passages below ``min_chars`` (headings,
+signatures and other short lines that many clean texts share) always stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_CHARS = 160
-DECIDING_BIT = 17
-
-
-def _starts(ends_where: int) -> Column:
-    """Indexes of the lines that begin a chunk."""
-    def begins(i: Column) -> Column:
-        rolled = F.shiftleft(F.get("hashes", i - 2), 1).bitwiseOR(F.shiftrightunsigned(F.get("hashes", i - 2), 63))
-        rolling = F.coalesce(rolled, F.lit(0)).bitwiseXOR(F.get("hashes", i - 1))
-        bit = F.shiftright(rolling, DECIDING_BIT).bitwiseAND(F.lit(1))
-        return (i == 0) | F.get("long_lines", i) | F.get("long_lines", i - 1) | (bit == ends_where)
-    return F.filter(F.sequence(F.lit(0), F.size("lines") - 1), begins)
+from souk.llm.storage import stored
 
-
-def _ranges(starts: str) -> Column:
-    """Each chunk as one number: its first line and, in the low half, the line after it."""
-    return F.transform(starts, lambda first, k: F.shiftleft(first.cast("long"), 32).bitwiseOR(
-        F.coalesce(F.get(starts, k + 1), F.size("lines")).cast("long")))
+MIN_CHARS = 160
 
 
-def _first(chunk: Column) -> Column:
-    return F.shiftright(chunk, 32).cast("int")
+def _windows(text: Column, min_chars: int) -> Column:
+    """The window that begins at each line, in order; the last lines have none."""
+    return F.regexp_extract_all(text, F.lit(rf"(?dms)^(?=(.{{{min_chars}}}[^\n]*+))"), F.lit(1))
 
 
-def _after(chunk: Column) -> Column:
-    return chunk.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+def _lines(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
 
 
-def line_chunks(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """All chunks but blank ones: doc_id, text_hash, chunk, content.
+def line_windows(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """All windows but blank ones: doc_id, text_hash, first line, the line after it, digest."""
+    def window(content: Column, first: Column) -> Column:
+        return F.when(F.trim(content) != "", F.struct(
+            first.alias("first"), (first + _lines(content)).alias("after"), F.unhex(F.sha2(content, 256)).alias("digest")))
 
-    Lines of ``min_chars`` characters or more are chunks of their own.
-    """
-    split = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
-    hashed = split.select("*", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
-                          F.transform("lines", lambda x: F.length(x) >= min_chars).alias("long_lines"))
-    started = hashed.select("*", _starts(0).alias("starts_0"), _starts(1).alias("starts_1"))
-    ranged = started.select("doc_id", "text_hash", "lines",
-                            F.array_union(_ranges("starts_0"), _ranges("starts_1")).alias("ranges"))
-    chunks = F.transform("ranges", lambda c: F.struct(
-        c.alias("chunk"),
-        F.array_join(F.slice("lines", _first(c) + 1, _after(c) - _first(c)), "\n").alias("content")))
-    return (ranged.select("doc_id", "text_hash", F.explode(chunks).alias("c"))
-            .select("doc_id", "text_hash", "c.chunk", "c.content").where(F.trim("content") != ""))
-
-
-def _passages(held: DataFrame) -> DataFrame:
-    """Join the chunks (doc_id, text_hash, keeper, chunk) that touch or overlap."""
-    own = ["doc_id", "text_hash", "keeper"]
-    ranges = held.select(*own, _first(F.col("chunk")).alias("first"), _after(F.col("chunk")).alias("after"))
-    before = Window.partitionBy(*own).orderBy("first", "after").rowsBetween(Window.unboundedPreceding, -1)
-    up_to = Window.partitionBy(*own).orderBy("first", "after").rowsBetween(Window.unboundedPreceding, 0)
-    begins = (F.col("first") > F.coalesce(F.max("after").over(before), F.lit(-1))).cast("int")
-    numbered = ranges.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(up_to))
-    return numbered.groupBy(*own, "passage").agg(F.min("first").alias("first"), F.max("after").alias("after"))
+    beginning = F.transform(_windows(F.col(text), min_chars), window)
+    # Read backwards, the windows that begin at a line are those that end there.
+    ending = F.transform(_windows(F.reverse(F.col(text)), min_chars), lambda c, i: window(
+        F.reverse(c), F.col("n_lines") - i - _lines(c)))
+    found = (docs.withColumn("n_lines", _lines(F.col(text)))
+             .select("doc_id", F.xxhash64(text).alias("text_hash"), beginning.alias("beginning"), ending.alias("ending")))
+    # Most windows are found from both ends.
+    new = F.filter("ending", lambda w: ~F.get("beginning", w["first"])["after"].eqNullSafe(w["after"]))
+    # explode() would have the optimiser compute the windows once more, to leave out empty lists beforehand.
+    return (found.select("doc_id", "text_hash", F.explode_outer(F.concat("beginning", new)).alias("w"))
+            .where("w is not null").select("doc_id", "text_hash", "w.first", "w.after", "w.digest"))
 
 
 def without_repeated_passages(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, plus ``removed_lines``.
+    """``docs`` with repeated passages cut from ``text``, plus ``removed_lines``.
 
     Rows with the same doc_id count as one document, so they take nothing from
     each other. Rows with a null doc_id or a null text stay as they are. A text
-    that consists of repeated chunks only becomes empty. Columns named
+    that consists of repeated passages only becomes empty. Columns named
     ``removed_lines`` are replaced; all others pass through.
     """
-    chunks = line_chunks(docs.where(F.col("doc_id").isNotNull()), text, min_chars)
-    digest = F.unhex(F.md5("content")).alias("digest")
-    repeated = (chunks.groupBy("content").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-                .where("keeper < last").select(digest, "keeper"))
-    held = chunks.select("doc_id", "text_hash", "chunk", digest).join(repeated, "digest").where("doc_id <> keeper")
-    removed = (_passages(held).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
+    windows = stored(line_windows(docs.where(F.col("doc_id").isNotNull()).select("doc_id", text), text, min_chars), "windows")
+    repeated = (windows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+                .where("keeper < last").select("digest", "keeper"))
+    held = windows.join(repeated, "digest").where("doc_id <> keeper")
+    removed = (held.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
                .agg(F.collect_set(F.struct("first", "after")).alias("held")))
     marked = docs.drop("removed_lines").join(
         removed, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64(text) == F.col("of_text")), "left")
     lines = marked.select("*", F.when(F.col("held").isNotNull(), F.split(text, "\n")).alias("all_lines"))
-    long_enough = F.filter("held", lambda p: F.length(F.array_join(
-        F.slice("all_lines", p["first"] + 1, p["after"] - p["first"]), "\n")) >= min_chars)
-    gone = F.flatten(F.transform(long_enough, lambda p: F.sequence(p["first"], p["after"] - 1)))
+    gone = F.flatten(F.transform("held", lambda w: F.sequence(w["first"], w["after"] - 1)))
     kept = lines.select("*", F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), gone).alias("kept_lines"))
     shorter = F.array_join(F.transform("kept_lines", lambda i: F.get("all_lines", i)), "\n")
     return kept.select(

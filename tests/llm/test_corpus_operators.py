@@ -54,12 +54,23 @@ def test_repeated_passages_stay_only_in_their_first_document(spark, documents):
     rows = {r.doc_id: r for r in line_dedup.without_repeated_passages(documents(texts)).collect()}
     assert [rows[i].text for i in (0, 3, 5, 6, 7, 8, 9)] == [texts[i] for i in (0, 3, 5, 6, 7, 8, 9)]
     assert long_line not in rows[1].text and rows[2].text == "" and rows[1].removed_lines == 1
-    # At most the rims of a passage of short lines stay.
-    assert rows[4].removed_lines >= 9
+    assert rows[4].removed_lines == 12
     assert rows[4].text.split("\n")[0] == texts[4].split("\n")[0]
     assert line_dedup.without_repeated_passages(documents(texts).limit(0)).count() == 0
 
 
+def test_a_passage_of_few_short_lines_goes_whole(spark, documents):
+    rng = random.Random(13)
+    texts, own = [], []
+    for n in range(40):
+        lines = [_text(rng, 60 // (2 + n % 5)) for _ in range(2 + n % 5)]
+        for _ in range(2):
+            own.append((_text(rng, 6), _text(rng, 7)))
+            texts.append("\n".join([own[-1][0], *lines, own[-1][1]]))
+    rows = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(documents(texts)).collect()}
+    assert rows == {i: text if i % 2 == 0 else "\n".join(own[i]) for i, text in enumerate(texts)}
+
+
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 
 

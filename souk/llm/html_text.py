@@ -3,6 +3,8 @@
 A streaming parser turns a page into lines, one per block of text, and counts
 the tags met on the way to each. Menus, page headers and footers, sidebars,
 notices, adverts, forms, comments of readers, scripts and styles carry no text.
+Forms and names in a class or id only hint at that: a part that holds most of the
+page's text, or its only article, is read all the same.
 The text-to-tag ratios of the lines are smoothed by a Gaussian and split into
 two clusters. The innermost part of the page that holds nearly all text of the
 dense cluster is the content; all its lines are kept, short ones too.
@@ -27,15 +29,17 @@ BLOCKS = frozenset(
     "summary table tbody tfoot thead tr ul".split())
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav search section table ul ol dl".split())
 WITHOUT_TEXT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe math menu nav noframes noscript object script "
+    "aside audio button canvas datalist dialog footer head iframe math menu nav noframes noscript object script "
     "search select style svg template textarea title video".split())
 CELLS = frozenset(["td", "th"])
-ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 # Words in a class or id that mark a part as something other than the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
     r"subscribe|toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
+READERS = re.compile(r"comments?|disqus", re.IGNORECASE)
+ARTICLES = ("article", "main")
 SMOOTHED_LINES = 2
 SHARE_OF_CONTENT = 0.9
 
@@ -45,9 +49,12 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, bool, int]] = []
+        # Marked parts and the articles in them: the one around, kind and marks around; 0 is the page.
+        self.marks: list[tuple[int, str, int]] = [(0, "page", 0)]
         self.parents, self.names = [-1], ["page"]
         self.lines: list[tuple[str, int, int]] = []
+        self.line_marks: list[int] = []
         self.pieces: list[str] = []
         self.tags = 0
 
@@ -56,6 +63,7 @@ class PageLines(HTMLParser):
         self.pieces = []
         if text:
             self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
+            self.line_marks.append(self.open[-1][3] if self.open else 0)
             self.tags = 0
 
     def hidden(self) -> bool:
@@ -69,18 +77,27 @@ class PageLines(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID or tag not in CONTAINERS and tag not in WITHOUT_TEXT:
             return
-        part, hidden = (self.open[-1][1], self.open[-1][2]) if self.open else (0, False)
+        part, hidden, mark = self.open[-1][1:] if self.open else (0, False, 0)
         if not hidden:
             named = {name: value or "" for name, value in attrs}
-            inside = any(name in ("article", "main") for name, _, _ in self.open)
+            inside = any(name in ARTICLES for name, *_ in self.open)
             hidden = (tag in WITHOUT_TEXT or tag == "header" and not inside or named.get("role", "").lower() in ROLES
-                      or "hidden" in named or tag not in ("body", "article", "main") and bool(
-                          MARKS.search(named.get("class", "")) or MARKS.search(named.get("id", ""))))
+                      or "hidden" in named)
+            names = f"{named.get('class', '')} {named.get('id', '')}"
+            found = MARKS.search(names)
+            marks = self.marks[mark][2]
+            if tag in ARTICLES:
+                if not (mark and found):
+                    self.marks.append((mark, "article", marks))
+                    mark = len(self.marks) - 1
+            elif tag != "body" and (found or tag == "form" or named.get("role", "").lower() == "form"):
+                self.marks.append((mark, "readers" if READERS.search(names) else "mark", marks + 1))
+                mark = len(self.marks) - 1
         if tag in CONTAINERS:
             self.parents.append(part)
             self.names.append(tag)
             part = len(self.parents) - 1
-        self.open.append((tag, part, hidden))
+        self.open.append((tag, part, hidden, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -101,6 +118,32 @@ class PageLines(HTMLParser):
             self.pieces.append(data)
 
 
+def read_lines(page: PageLines) -> list[tuple[str, int, int]]:
+    """The lines outside marked parts, and those in marked parts that hold the page's content."""
+    held = [0] * len(page.marks)
+    for (text, _, _), mark in zip(page.lines, page.line_marks):
+        held[mark] += len(text)
+    for mark in range(len(held) - 1, 0, -1):
+        held[page.marks[mark][0]] += held[mark]
+    # An article among fewer marks goes before those in lists of related pages or comments.
+    least = min((marks for (_, kind, marks), size in zip(page.marks, held) if kind == "article" and size), default=-1)
+    read = [True]
+    for (around, kind, marks), size in zip(page.marks[1:], held[1:]):
+        if kind == "article":
+            read.append(read[around] or marks == least)
+        elif kind == "readers":
+            read.append(read[around] and least < 0 and size >= SHARE_OF_CONTENT * held[0])
+        else:
+            read.append(read[around] and 2 * size > held[0])
+    lines, passed = [], 0
+    for (text, tags, part), mark in zip(page.lines, page.line_marks):
+        passed += tags
+        if read[mark]:
+            lines.append((text, passed, part))
+            passed = 0
+    return lines
+
+
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
     """Which lines lie in the dense one of two clusters of the smoothed ratios."""
     around = np.arange(-SMOOTHED_LINES, SMOOTHED_LINES + 1)
@@ -126,6 +169,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    page.lines = read_lines(page)
     if not page.lines:
         return ""
     lengths = np.array([len(text) for text, _, _ in page.lines], dtype=float)

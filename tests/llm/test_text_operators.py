@@ -94,6 +94,17 @@ def test_main_text_is_the_article():
     assert html_text.main_text("") == html_text.main_text("<script>x") == ""
 
 
+def test_an_article_in_a_marked_part_is_read():
+    body = "<p>" + "A long paragraph of the article. " * 9 + "</p>"
+    want = " ".join(("A long paragraph of the article. " * 9).split())
+    side = '<div class="sidebar"><p>Other pages</p></div>'
+    for opening in ('<div class="layout has-sidebar">', '<div class="elementor-widget-text">', "<form>"):
+        for inner in (body, f"<article>{body}</article>"):
+            assert html_text.main_text(f"<body>{opening}{inner}{side}</body>") == want
+    comments = '<div id="comments"><article class="comment-body"><p>' + "Thanks for it. " * 90 + "</p></article></div>"
+    assert html_text.main_text(f"<body><article>{body}</article>{comments}</body>") == want
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = {r.page_id: r for r in html_text.with_main_text(pages).collect()}

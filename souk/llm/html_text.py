@@ -7,7 +7,9 @@ Forms and names in a class or id only hint at that: a part that holds most of th
 page's text, or its only article, is read all the same.
 The text-to-tag ratios of the lines are smoothed by a Gaussian and split into
 two clusters. The innermost part of the page that holds nearly all text of the
-dense cluster is the content; all its lines are kept, short ones too.
+dense cluster is the content, or the article it lies in. Without an article, the
+part around it that also holds the headings and paragraphs beside it is taken.
+All lines of the content are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ MARKS = re.compile(
     r"subscribe|toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
 READERS = re.compile(r"comments?|disqus", re.IGNORECASE)
 ARTICLES = ("article", "main")
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 SMOOTHED_LINES = 2
 SHARE_OF_CONTENT = 0.9
 
@@ -55,8 +58,10 @@ class PageLines(HTMLParser):
         self.parents, self.names = [-1], ["page"]
         self.lines: list[tuple[str, int, int]] = []
         self.line_marks: list[int] = []
+        self.prose_parts: set[int] = set()
         self.pieces: list[str] = []
         self.tags = 0
+        self.prose = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -64,6 +69,8 @@ class PageLines(HTMLParser):
         if text:
             self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
             self.line_marks.append(self.open[-1][3] if self.open else 0)
+            if self.prose:
+                self.prose_parts.add(self.lines[-1][2])
             self.tags = 0
 
     def hidden(self) -> bool:
@@ -73,6 +80,7 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            self.prose = tag in PROSE
         elif tag == "br" or tag in CELLS:
             self.pieces.append(" ")
         if tag in VOID or tag not in CONTAINERS and tag not in WITHOUT_TEXT:
@@ -159,6 +167,18 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth > ordered[int(np.argmax(between))]
 
 
+def with_text_beside(page: PageLines, content: int) -> int:
+    """The innermost part that holds ``content`` and all headings and paragraphs that are read."""
+    held = [0] * len(page.parents)
+    for part in {part for _, _, part in page.lines} & page.prose_parts:
+        held[part] = 1
+    for part in range(len(held) - 1, 0, -1):
+        held[page.parents[part]] += held[part]
+    while content > 0 and held[content] < held[0]:
+        content = page.parents[content]
+    return content
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line.
 
@@ -187,6 +207,8 @@ def main_text(html: str) -> str:
         if page.names[around] in ("article", "main"):
             content = around
         around = page.parents[around]
+    if page.names[content] not in ARTICLES:
+        content = with_text_beside(page, content)
     within = [part == content for part in range(len(mass))]
     for part in range(content + 1, len(mass)):
         within[part] = within[page.parents[part]]

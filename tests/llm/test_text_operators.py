@@ -105,6 +105,16 @@ def test_an_article_in_a_marked_part_is_read():
     assert html_text.main_text(f"<body><article>{body}</article>{comments}</body>") == want
 
 
+def test_headings_and_paragraphs_beside_the_longest_part_are_read():
+    long = "A long paragraph of the page. " * 60
+    page = f"<body><div>Links</div><div><h1>Title</h1><p>Lead</p><div><p>{long}</p></div></div></body>"
+    assert html_text.main_text(page) == f"Title\nLead\n{long.strip()}"
+    apart = f"<body><div>Links</div><div><div><h1>Title</h1></div><div><p>{long}</p></div></div></body>"
+    assert html_text.main_text(apart) == f"Title\n{long.strip()}"
+    table = f"<body><div><p>Before</p><table><tr><td>{long}</td></tr></table><p>After</p></div></body>"
+    assert html_text.main_text(table) == f"Before\n{long.strip()}\nAfter"
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = {r.page_id: r for r in html_text.with_main_text(pages).collect()}

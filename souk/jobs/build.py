@@ -4,8 +4,10 @@ Staging models are published as views (SQL text over the landing folders,
 so they always reflect the landing tables); marts and reports are rebuilt
 in full into new build folders that replace the previous build only when
 complete. Each layer reads what the earlier layer left: marts read the
-staging views, reports read the stored mart tables. The data tests run
-last; failures are reported for every test and then fail the job.
+staging views, reports read the stored mart tables. A full build picks the latest
+versions once: it stores the staging rows for its own marts and tests, which all see
+the same landing rows. The data tests run last; failures are reported for every test
+and then fail the job.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from souk.quality.warehouse_tests import WAREHOUSE_TESTS
 from souk.sinks.counted import write_counted
 from souk.sinks.store import WarehouseStore
 from souk.warehouse import marts, reports
-from souk.warehouse.views import staging_view_sql
+from souk.warehouse.views import STAGING_VIEW_SQL
 
 LAYERS = {
     "staging": ["stg_orders", "stg_order_items", "stg_products", "stg_users"],
@@ -49,16 +51,19 @@ class BuildResult:
         return [t for t in self.tests if t["status"] != "pass"]
 
 
-def _relations(store: WarehouseStore) -> dict[str, str]:
-    return {t: f"parquet.`{store.landing_path(t)}`"
-            for t in ("users", "sellers", "categories", "products", "orders", "order_items")}
+def publish_staging(store: WarehouseStore) -> dict[str, DataFrame]:
+    return {name: store.publish_view(name, STAGING_VIEW_SQL[name].strip()) for name in LAYERS["staging"]}
+
+
+def store_staging(store: WarehouseStore) -> list[tuple[str, str, int]]:
+    """Publish the four staging views and store their present rows for this build."""
+    return _write_all(store, "staging", publish_staging(store))
 
 
 def build_staging(store: WarehouseStore) -> list[tuple[str, str, int]]:
     """Publish the four staging views, then count them in one job."""
-    relations = _relations(store)
-    views = {name: store.publish_view(name, staging_view_sql(name, relations)) for name in LAYERS["staging"]}
-    parts = [df.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("rows")) for name, df in views.items()]
+    parts = [df.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("rows"))
+             for name, df in publish_staging(store).items()]
     counted = parts[0]
     for part in parts[1:]:
         counted = counted.unionByName(part)
@@ -86,9 +91,14 @@ def staging_models(store: WarehouseStore) -> dict[str, DataFrame]:
     return {name: store.view(name) for name in LAYERS["staging"]}
 
 
-def build_marts(store: WarehouseStore, calendar_start: str = CALENDAR_START,
-                calendar_end: str = CALENDAR_END) -> list[tuple[str, str, int]]:
-    stg = staging_models(store)
+def stored_staging(store: WarehouseStore) -> dict[str, DataFrame]:
+    return {name: store.table(name) for name in LAYERS["staging"]}
+
+
+def build_marts(store: WarehouseStore, calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END,
+                stg: dict[str, DataFrame] | None = None) -> list[tuple[str, str, int]]:
+    """Rebuild the marts from the staging models ``stg``, by default the published views."""
+    stg = stg or staging_models(store)
     models = {
         "dim_date": marts.dim_date(store.spark, calendar_start, calendar_end),
         "dim_users": marts.dim_users(stg["stg_users"]),
@@ -120,16 +130,11 @@ def build_layer(store: WarehouseStore, layer: str) -> list[tuple[str, str, int]]
     return BUILDERS[layer](store)
 
 
-def warehouse_models(store: WarehouseStore) -> dict[str, DataFrame]:
-    models = staging_models(store)
-    for name in LAYERS["marts"]:
-        models[name] = store.table(name)
-    return models
-
-
-def test_warehouse(store: WarehouseStore) -> list[dict]:
-    """Run all declared data tests; one dict per test."""
-    return [r.asDict() for r in run_tests(warehouse_models(store), WAREHOUSE_TESTS).collect()]
+def test_warehouse(store: WarehouseStore, stg: dict[str, DataFrame] | None = None) -> list[dict]:
+    """Run all declared data tests on the stored marts and the staging models
+    ``stg``, by default the published views; one dict per test."""
+    models = (stg or staging_models(store)) | {name: store.table(name) for name in LAYERS["marts"]}
+    return [r.asDict() for r in run_tests(models, WAREHOUSE_TESTS).collect()]
 
 
 def build_warehouse(store: WarehouseStore, strict: bool = True) -> BuildResult:
@@ -138,10 +143,10 @@ def build_warehouse(store: WarehouseStore, strict: bool = True) -> BuildResult:
     With ``strict`` a failed test raises ``CheckFailed`` after every test
     ran; the built models are kept either way.
     """
-    result = BuildResult()
-    for layer in ("staging", "marts", "reports"):
-        result.models.extend(build_layer(store, layer))
-    result.tests = test_warehouse(store)
+    staged = store_staging(store)
+    stg = stored_staging(store)
+    result = BuildResult([*staged, *build_marts(store, stg=stg), *build_reports(store)])
+    result.tests = test_warehouse(store, stg)
     if strict:
         try:
             raise_on_failures(result.tests)

@@ -1,22 +1,22 @@
-"""Merging one day's landing loads into the stored staging and fact tables.
-
-Instead of rebuilding from every load, the day's valid versions are merged
-by key into the staged orders and lines: the winner over (old winner + the
-day's versions) is the winner over all versions, because the version order
-is total. Staged rows of keys the day does not touch are kept as they are,
-so only the touched keys are shuffled and decided again. Only fact rows of
-changed lines, or of lines of changed orders, are recomputed. The day's key
-sets are small; adaptive execution broadcasts them from their measured
-size. Merging the same day twice changes nothing.
+"""Merging new landing loads into the stored staging and fact tables.
+
+Instead of rebuilding from every load, the new valid versions are merged by key into
+the staged orders and lines: the winner over (old winner + new versions) is the winner
+over all versions, because the version order is total. The three tables are stored in
+key ranges. Only ranges with a changed key are written again, and only fact rows of
+changed lines, or of lines of changed orders, are computed again. Merging the same
+loads twice changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.dates import ntz_literal
+from souk.sinks.ranges import RANGE_WIDTH, RangedTable
 from souk.sinks.store import WarehouseStore
 from souk.warehouse import marts, staging
 
@@ -37,76 +37,68 @@ def loads_before(raw: DataFrame, end: dt.datetime) -> DataFrame:
     return raw.where(F.col("_loaded_at") < ntz_literal(end))
 
 
-def _keys(df: DataFrame, key: str, alias: str) -> DataFrame:
-    return df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-
-
-def _split(df: DataFrame, key: str, keys: DataFrame, alias: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key is not in ``keys``, and rows whose key is.
-
-    One left join against the distinct keys flags the touched rows and both
-    parts are filtered from it, so the large side is joined once.
-    """
-    hits = keys.select(F.col(alias).alias(alias), F.lit(True).alias("__hit"))
-    flagged = df.join(hits, F.col(key) == F.col(alias), "left").drop(alias)
-    untouched = flagged.where(F.col("__hit").isNull()).drop("__hit")
-    touched = flagged.where(F.col("__hit").isNotNull()).drop("__hit")
-    return untouched, touched
-
-
-def merge_day(store: WarehouseStore, stg_products: DataFrame, day_orders: DataFrame,
-              day_items: DataFrame) -> None:
-    """Upsert one day's landing rows into the stored staging and fact tables.
-
-    Staged rows of keys the day does not touch are kept as they are; only the
-    touched keys are decided again, over their staged winner and the day's
-    valid versions. Fact rows are recomputed for changed lines and for every
-    line of a changed order. Each step writes a new build of its table before
-    the next step reads it, so every plan reads stored inputs (lineage is cut
-    at each table) and a failed step can be rerun alone.
+class CurrentFact:
+    """The staged orders and lines and the fact, each in ranges of its key."""
+
+    def __init__(self, store: WarehouseStore, width: int = RANGE_WIDTH):
+        self.store = store
+        self.orders = RangedTable(store, "stg_orders", "order_id", width)
+        self.lines = RangedTable(store, "stg_order_items", "item_id", width)
+        self.fact = RangedTable(store, "fact_orders", "item_id", width)
+
+    @property
+    def merged_until(self) -> dt.datetime | None:
+        """All loads before this time are in the fact; None before the first build."""
+        return dt.datetime.fromisoformat(self.fact.note) if self.fact.note else None
+
+    def rebuild(self, raw_orders: DataFrame, raw_lines: DataFrame, products: DataFrame, until: dt.datetime) -> None:
+        """Build all three tables from the loads before ``until``."""
+        self.orders.write(staging.stg_orders(loads_before(raw_orders, until)))
+        self.lines.write(staging.stg_order_items(loads_before(raw_lines, until)))
+        self.fact.write(marts.fact_orders(self.lines.rows(), self.orders.rows(), products), note=until.isoformat())
+
+    def _stored(self, name: str, rows: DataFrame) -> DataFrame:
+        self.store.write_table(name, rows)
+        return self.store.table(name)
+
+    def merge(self, new_orders: DataFrame, new_lines: DataFrame, products: DataFrame, until: dt.datetime) -> None:
+        """Merge landing rows into the tables.
+
+        Each step stores its result before the next one reads it. The fact is written
+        last and notes ``until``, so a merge that failed halfway is simply run again.
+        """
+        orders = self._stored("new_orders", staging.stg_orders(new_orders))
+        lines = self._stored("new_order_items", staging.stg_order_items(new_lines))
+        touched_orders, touched_lines = self.orders.ranges_of(orders), self.lines.ranges_of(lines)
+        self.orders.write(staging.stg_orders(self.orders.rows(touched_orders).unionByName(orders)), touched_orders)
+        self.lines.write(staging.stg_order_items(self.lines.rows(touched_lines).unionByName(lines).drop("line_total")), touched_lines)
+
+        # A changed order changes the fact rows of all its lines, also of those that did not land again.
+        of_orders = self.lines.rows().where(self.orders.within(touched_orders, "order_id")).join(
+            orders.select("order_id"), "order_id", "left_semi")
+        changed = self._stored("changed_lines", of_orders.select("item_id").union(lines.select("item_id")).distinct())
+        touched = self.fact.ranges_of(changed)
+        again = self._stored("changed_staging", self.lines.rows(touched).join(changed, "item_id", "left_semi"))
+        their_orders = self.orders.rows(self.orders.ranges_of(again, "order_id"))
+        kept = self.fact.rows(touched).join(changed, "item_id", "left_anti")
+        self.fact.write(kept.unionByName(marts.fact_orders(again, their_orders, products)), touched, until.isoformat())
+
+
+def refresh_fact(store: WarehouseStore, raw_orders: DataFrame, raw_order_items: DataFrame, products: DataFrame,
+                 stamp: dt.datetime, width: int = RANGE_WIDTH) -> DataFrame:
+    """The fact as of the end of ``stamp``'s day.
+
+    Merges what landed since the stored fact was last brought up to date, and that day
+    in any case. Where nothing is stored yet, or a later state, the state left by all
+    earlier days is built first.
     """
-    day_order_winners = staging.stg_orders(day_orders)
-    day_item_winners = staging.stg_order_items(day_items)
-    store.write_table("day_orders", day_order_winners)
-    store.write_table("day_order_items", day_item_winners)
-    day_order_winners, day_item_winners = store.table("day_orders"), store.table("day_order_items")
-    changed_orders = _keys(day_order_winners, "order_id", "__o")
-    changed_items = _keys(day_item_winners, "item_id", "__i")
-
-    orders_kept, orders_touched = _split(store.table("stg_orders"), "order_id", changed_orders, "__o")
-    store.write_table("stg_orders", orders_kept.unionByName(
-        staging.stg_orders(orders_touched.unionByName(day_order_winners))))
-
-    items_kept, items_touched = _split(store.table("stg_order_items"), "item_id", changed_items, "__i")
-    store.write_table("stg_order_items", items_kept.unionByName(staging.stg_order_items(
-        items_touched.drop("line_total").unionByName(day_item_winners.drop("line_total")))))
-
-    new_items = store.table("stg_order_items")
-    flagged = new_items.join(changed_items.select(F.col("__i"), F.lit(True).alias("__item_hit")),
-                             F.col("item_id") == F.col("__i"), "left").drop("__i")
-    flagged = flagged.join(changed_orders.select(F.col("__o"), F.lit(True).alias("__order_hit")),
-                           F.col("order_id") == F.col("__o"), "left").drop("__o")
-    candidates = flagged.where(F.col("__item_hit").isNotNull() | F.col("__order_hit").isNotNull()) \
-        .drop("__item_hit", "__order_hit")
-    fact_kept, _ = _split(store.table("fact_orders"), "item_id", changed_items, "__i")
-    fact_kept, _ = _split(fact_kept, "order_id", changed_orders, "__o")
-    recomputed = marts.fact_orders(candidates, store.table("stg_orders"), stg_products)
-    store.write_table("fact_orders", fact_kept.unionByName(recomputed))
-
-
-def refresh_fact(store: WarehouseStore, raw_orders: DataFrame, raw_order_items: DataFrame,
-                 stg_products: DataFrame, stamp: dt.datetime) -> None:
-    """Store staging and fact as of the end of ``stamp``'s day: build the
-    state left by all earlier days, then merge that day's loads into it."""
     start, end = day_window(stamp)
-    base_orders = staging.stg_orders(loads_before(raw_orders, start))
-    base_items = staging.stg_order_items(loads_before(raw_order_items, start))
-    store.write_table("stg_orders", base_orders)
-    store.write_table("stg_order_items", base_items)
-    store.write_table("fact_orders", marts.fact_orders(store.table("stg_order_items"), store.table("stg_orders"),
-                                                       stg_products))
-    merge_day(store, stg_products, loads_between(raw_orders, start, end),
-              loads_between(raw_order_items, start, end))
+    current = CurrentFact(store, width)
+    if current.merged_until is None or current.merged_until > end:
+        current.rebuild(raw_orders, raw_order_items, products, start)
+    since = min(start, current.merged_until)
+    current.merge(loads_between(raw_orders, since, end), loads_between(raw_order_items, since, end), products, end)
+    return current.fact.rows()
 
 
 def latest_stamp(raw_orders: DataFrame) -> dt.datetime:

@@ -56,14 +56,31 @@ FROM sold JOIN first AS c USING (user_key) GROUP BY cohort_month, month
 """)
 
 
-def product_pairs(fact: DataFrame) -> DataFrame:
+BASKET_PART = 1000
+
+
+def _pairs_in_baskets(baskets: DataFrame, part: int) -> DataFrame:
+    """product_a < product_b for every two products of an order.
+
+    An order of n products has about n * n / 2 pairs. Its products are dealt to one
+    part for each ``part`` products, and every part meets all of them, so a
+    task gets at most about ``part`` * n pairs of one order.
+    """
+    parts = baskets.groupBy("order_id").agg(F.ceil(F.count("*") / part).alias("parts")).where("parts > 1")
+    dealt = baskets.join(parts, "order_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    left = dealt.select("order_id", F.col("product").alias("product_a"), F.pmod(F.xxhash64("product"), "parts").alias("part"))
+    right = dealt.select("order_id", F.col("product").alias("product_b"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return left.join(right, ["order_id", "part"]).where("product_a < product_b").select("product_a", "product_b")
+
+
+def product_pairs(fact: DataFrame, part: int = BASKET_PART) -> DataFrame:
     """Every pair of products that share an order, with its lift over chance."""
     baskets = fact.where("status <> 'cancelled' and product_key is not null").select(
         "order_id", F.col("product_key").alias("product")).distinct()
     counts = baskets.groupBy("product").agg(F.count("*").alias("orders"))
     everything = baskets.select("order_id").distinct().agg(F.count("*")).scalar()
-    pairs = (baskets.withColumnRenamed("product", "product_a").join(baskets.withColumnRenamed("product", "product_b"), "order_id")
-             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    pairs = _pairs_in_baskets(baskets, part).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
     with_counts = pairs.join(counts.toDF("product_a", "orders_a"), "product_a").join(
         counts.toDF("product_b", "orders_b"), "product_b")
     lift = F.col("orders_together") * everything / (F.col("orders_a").cast("double") * F.col("orders_b"))

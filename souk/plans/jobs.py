@@ -19,7 +19,6 @@ from souk.sinks.store import WarehouseStore
 from souk.sources.tables import source_table, table_path
 from souk.plans.quality import models_cte
 from souk.plans.validation import BATCH_VALIDATION_SQL
-from souk.warehouse import staging
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +32,14 @@ def landing_store(spark: SparkSession, folder: str, label: str) -> WarehouseStor
 
 
 def daily_ingest_job(spark: SparkSession, folder: str, execution_date: str | None = None,
-                     run_date: dt.date | None = None, loaded_at: str | None = None) -> DataFrame:
-    """Extract, validate and land one day's batch into a fresh landing area."""
+                     run_date: str = "2026-12-31", loaded_at: str | None = None) -> DataFrame:
+    """Extract, validate and land one day's batch into a fresh landing area.
+
+    The cut-off is ``execution_date`` or else ``run_date``.
+    """
     store = WarehouseStore(spark, fresh_dir(spark, "ingest"))
     result = ingest.daily_ingest(spark, source_reader(spark, folder), store, execution_date,
-                                 run_date=run_date or dt.date.today(), loaded_at=loaded_at)
+                                 run_date=dt.date.fromisoformat(run_date), loaded_at=loaded_at)
     return result.frame(spark)
 
 
@@ -130,12 +132,9 @@ UNION ALL SELECT 'revenue_anomaly', CASE WHEN (SELECT ok FROM counts) AND (SELEC
 
 def incremental_fact_refresh(spark: SparkSession, folder: str, stamp: str | None = None) -> DataFrame:
     """Merge the day of load ``stamp`` (default the latest) into staging and
-    the fact built from earlier days; store and return the fact."""
+    the fact built from earlier days; return the stored fact."""
     raw_orders = spark.read.parquet(table_path(folder, "raw_orders"))
     raw_items = spark.read.parquet(table_path(folder, "raw_order_items"))
-    products = staging.stg_products(source_table(spark, folder, "products"),
-                                    source_table(spark, folder, "categories"))
     at = dt.datetime.fromisoformat(stamp) if stamp else incremental.latest_stamp(raw_orders)
     store = WarehouseStore(spark, fresh_dir(spark, "refresh"))
-    incremental.refresh_fact(store, raw_orders, raw_items, products, at)
-    return store.table("fact_orders")
+    return incremental.refresh_fact(store, raw_orders, raw_items, source_table(spark, folder, "products"), at)

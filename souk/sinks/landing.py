@@ -2,7 +2,9 @@
 
 Dimension-like tables are replaced by each load; orders and lines are
 appended, so versions (and repeats of a re-run) pile up and the staging
-models pick the latest. A landing table is a Parquet folder; its rows are
+models pick the latest. A replacement is written beside the rows it replaces and
+counts only once it is complete, so a load that fails leaves the old rows in
+place. A landing table is a Parquet folder; its rows are
 stored sorted by key within each file, which keeps Parquet min/max
 statistics tight for key lookups.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from souk.functions.dates import ntz_literal
 from souk.schemas import KEYS, LOAD_MODES, LOADED_AT, landing_schema
 from souk.sinks.counted import write_counted
-from souk.sinks.store import path_exists
+from souk.sinks.store import _build_id, current_landing, path_exists
 
 
 def load_stamp(loaded_at: str | dt.datetime | None = None) -> dt.datetime:
@@ -65,8 +67,9 @@ def conform_landing(df: DataFrame, table: str, loaded_at: str | dt.datetime | No
 
 
 def write_landing(df: DataFrame, path: str, table: str, mode: str) -> None:
-    """Store rows sorted by the table's key within each file."""
-    df.sortWithinPartitions(KEYS[table]).write.mode(mode).parquet(path)
+    """Store rows sorted by the table's key within each file; ``mode`` is append or overwrite."""
+    folder = f"{path.rstrip('/')}/{_build_id()}" if mode == "overwrite" else current_landing(df.sparkSession, path)
+    df.sortWithinPartitions(KEYS[table]).write.mode("append").parquet(folder)
 
 
 def load_full_refresh(df: DataFrame, path: str, table: str, loaded_at=None) -> None:
@@ -114,7 +117,7 @@ def read_landing(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A landing table; one that was never written reads as empty, typed."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], landing_schema(table))
-    return spark.read.schema(landing_schema(table)).parquet(path)
+    return spark.read.schema(landing_schema(table)).parquet(current_landing(spark, path))
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[LoadOutcome]) -> DataFrame:

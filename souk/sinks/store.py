@@ -2,7 +2,8 @@
 
 Layout below the root::
 
-    landing/<table>/            Parquet, replaced or appended by loads
+    landing/<table>/            Parquet, appended by loads
+    landing/<table>/<build>/    Parquet, one folder per load that replaces the table
     views/<name>/<build>/       the view's SQL text (one version per publish)
     tables/<name>/<build>/      Parquet, one folder per rebuild
 
@@ -10,9 +11,10 @@ Parquet has no atomic overwrite, so a rebuild never touches the previous
 build: it writes a new build folder, and Spark's job committer writes the
 ``_SUCCESS`` marker only after every file is in place. Readers take the
 newest build that has the marker, so they see the old table until the new
-one is complete. A view is stored as SQL text and registered as a temporary
-view; Spark re-analyzes the text on every read, so a view over a landing
-folder reflects rows appended after it was published.
+one is complete. A view is stored as SQL text in which ``{orders}`` stands for the
+landing table of that name, and registered as a temporary view. Spark re-analyzes
+the text on every read, so the view reflects rows appended after it was published;
+a load that replaces a table registers the views anew.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.schemas import landing_schema
+from souk.schemas import TABLE_ORDER, landing_schema
 
 SUCCESS = "_SUCCESS"
 
@@ -38,6 +40,22 @@ def _build_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def complete_builds(spark: SparkSession, folder: str) -> list[str]:
+    """Build folders below ``folder`` that have a success marker, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    return [f"{folder}/{n}" for n in names if path_exists(spark, f"{folder}/{n}/{SUCCESS}")]
+
+
+def current_landing(spark: SparkSession, path: str) -> str:
+    """The folder with a landing table's rows: the newest complete replacement,
+    or ``path`` itself where nothing ever replaced it."""
+    return (complete_builds(spark, path.rstrip("/")) or [path])[-1]
+
+
 class WarehouseStore:
     """Paths and publishing rules of one warehouse folder."""
 
@@ -57,12 +75,7 @@ class WarehouseStore:
         return path_exists(self.spark, path)
 
     def complete_builds(self, folder: str) -> list[str]:
-        """Build folders below ``folder`` that have a success marker, oldest first."""
-        fs, p = self._fs(folder)
-        if not fs.exists(p):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-        return [f"{folder}/{n}" for n in names if self.exists(f"{folder}/{n}/{SUCCESS}")]
+        return complete_builds(self.spark, folder)
 
     # -- landing -----------------------------------------------------------------
 
@@ -74,7 +87,7 @@ class WarehouseStore:
         path = self.landing_path(table)
         if not self.exists(path):
             return self.spark.createDataFrame([], landing_schema(table))
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(current_landing(self.spark, path))
 
     # -- views ---------------------------------------------------------------------
 
@@ -95,6 +108,11 @@ class WarehouseStore:
         finally:
             stream.close()
 
+    def _register(self, name: str, sql: str) -> DataFrame:
+        tables = {t: f"parquet.`{current_landing(self.spark, self.landing_path(t))}`" for t in TABLE_ORDER if f"{{{t}}}" in sql}
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql.format(**tables)}")
+        return self.spark.table(name)
+
     def publish_view(self, name: str, sql: str) -> DataFrame:
         """Store ``sql`` as the view's newest version and register it.
 
@@ -104,17 +122,20 @@ class WarehouseStore:
         path = f"{self.root}/views/{name}/{_build_id()}"
         self._write_text(f"{path}/view.sql", sql)
         self._write_text(f"{path}/{SUCCESS}", "")
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
-        return self.spark.table(name)
+        return self._register(name, sql)
 
     def view(self, name: str) -> DataFrame:
         """The published view, registered from its stored text."""
         builds = self.complete_builds(f"{self.root}/views/{name}")
         if not builds:
             raise KeyError(f"view {name} was never published in {self.root}")
-        sql = self._read_text(f"{builds[-1]}/view.sql")
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
-        return self.spark.table(name)
+        return self._register(name, self._read_text(f"{builds[-1]}/view.sql"))
+
+    def refresh_views(self) -> None:
+        """Register every published view over the landing tables as they are now."""
+        fs, path = self._fs(f"{self.root}/views")
+        for view in fs.listStatus(path) if fs.exists(path) else []:
+            self.view(view.getPath().getName())
 
     # -- tables --------------------------------------------------------------------
 

@@ -9,7 +9,7 @@ accumulate. Each micro-batch emits the orders it changed; the sink writes
 them to a folder named by the batch id, overwriting on replay, so a restart
 from the checkpoint neither loses a load nor applies one twice.
 ``publish_current_orders`` merges the batches since its last call into the
-stored current-orders table.
+stored current-orders table, of which it rewrites only the key ranges with changes.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.schemas import landing_schema
+from souk.sinks.ranges import RANGE_WIDTH, RangedTable
 from souk.sinks.store import WarehouseStore
 
 PAYLOAD = ["order_id", "user_id", "status", "shipping_fee", "payment_method", "created_at", "updated_at",
@@ -55,7 +56,11 @@ def current_versions(loads: DataFrame) -> DataFrame:
 def run_stream(spark: SparkSession, loads_dir: str, output_dir: str, checkpoint_dir: str,
                files_per_batch: int = 1, available_now: bool = True):
     """Process every load file not yet processed, then stop (or keep running
-    when ``available_now`` is False). Returns the streaming query."""
+    when ``available_now`` is False). Returns the streaming query.
+
+    With one file per load, a batch is one load, and a restart goes on after the last
+    completed one. A long backlog can be taken in larger batches.
+    """
     stream = (spark.readStream.schema(landing_schema("orders"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(loads_dir))
 
@@ -71,17 +76,23 @@ def run_stream(spark: SparkSession, loads_dir: str, output_dir: str, checkpoint_
     return query
 
 
-def publish_current_orders(store: WarehouseStore, changes_dir: str) -> DataFrame:
+def publish_current_orders(store: WarehouseStore, changes_dir: str, width: int = RANGE_WIDTH) -> DataFrame:
     """Bring the stored current-orders table up to date and return it.
 
     Only batches newer than the stored table are read from ``changes_dir``;
     the last one that holds an order gives its current version.
     """
-    rows = store.spark.read.parquet(changes_dir)
-    if store.has_table(TABLE):
-        before = store.table(TABLE)
-        merged = before.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
-        rows = rows.where(F.col(BATCH) > merged).unionByName(before)
+    current = RangedTable(store, TABLE, "order_id", width)
+    merged = int(current.note) if current.note else -1
+    new = store.spark.read.parquet(changes_dir).where(F.col(BATCH) > merged)
+    newest = new.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return current.rows()
     last = Window.partitionBy("order_id").orderBy(F.col(BATCH).desc())
-    store.write_table(TABLE, rows.withColumn("__rn", F.row_number().over(last)).where("__rn = 1").select(*PAYLOAD, BATCH))
-    return store.table(TABLE).select(*PAYLOAD)
+    store.write_table("changed_orders", new.withColumn("__rn", F.row_number().over(last)).where("__rn = 1").select(*PAYLOAD))
+    changes = store.table("changed_orders")
+    touched = current.ranges_of(changes)
+    if current.note:
+        changes = current.rows(touched).join(changes.select("order_id"), "order_id", "left_anti").unionByName(changes)
+    current.write(changes, touched, str(newest))
+    return current.rows()

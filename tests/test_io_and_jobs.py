@@ -151,7 +151,7 @@ def test_stream_restart_matches_batch_result(spark):
     for wave in (df.where(F.dayofmonth("_loaded_at") <= 3), df.where(F.dayofmonth("_loaded_at") > 3)):
         wave.repartition(3).write.mode("append").parquet(loads)
         run_stream(spark, loads, out, ckpt, files_per_batch=2)
-        publish_current_orders(store, out)
+        publish_current_orders(store, out, width=2)
     run_stream(spark, loads, out, ckpt, files_per_batch=2)
     got = sorted(publish_current_orders(store, out).collect())
     assert got == sorted(staging.stg_orders(df).collect()) == sorted(current_versions(df).collect())
@@ -160,19 +160,53 @@ def test_stream_restart_matches_batch_result(spark):
 def test_incremental_merge_equals_full_build_and_is_idempotent(spark, small_dir):
     raw_o = spark.read.parquet(table_path(small_dir, "raw_orders"))
     raw_i = spark.read.parquet(table_path(small_dir, "raw_order_items"))
-    products = staging.stg_products(spark.read.parquet(table_path(small_dir, "src_products")),
-                                    spark.read.parquet(table_path(small_dir, "src_categories")))
-    stamp = dt.datetime(2025, 6, 15, 1, 0)
-    start, end = incremental.day_window(stamp)
+    products = spark.read.parquet(table_path(small_dir, "src_products"))
     store = WarehouseStore(spark, scratch())
-    incremental.refresh_fact(store, raw_o, raw_i, products, stamp)
-    full = marts.fact_orders(staging.stg_order_items(incremental.loads_before(raw_i, end)),
-                             staging.stg_orders(incremental.loads_before(raw_o, end)), products)
-    want = sorted(full.collect())
-    assert sorted(store.table("fact_orders").collect()) == want
-    incremental.merge_day(store, products, incremental.loads_between(raw_o, start, end),
-                          incremental.loads_between(raw_i, start, end))
-    assert sorted(store.table("fact_orders").collect()) == want
+
+    def refreshed(stamp):
+        """The fact after a refresh, checked against a full build; and its files by range."""
+        fact = incremental.refresh_fact(store, raw_o, raw_i, products, stamp, width=64)
+        _, end = incremental.day_window(stamp)
+        full = marts.fact_orders(staging.stg_order_items(incremental.loads_before(raw_i, end)),
+                                 staging.stg_orders(incremental.loads_before(raw_o, end)), products)
+        assert sorted(fact.collect()) == sorted(full.collect())
+        return incremental.CurrentFact(store).fact.state["ranges"]
+
+    day = dt.datetime(2025, 6, 15, 1, 0)
+    first = refreshed(day)
+    assert refreshed(day).keys() == first.keys()
+    days_later = refreshed(day + dt.timedelta(days=2))
+    untouched = [n for n, files in refreshed(day + dt.timedelta(days=3)).items() if days_later.get(n) == files]
+    assert len(untouched) > len(first) / 2
+    refreshed(day - dt.timedelta(days=30))
+
+
+def test_a_replacement_that_fails_leaves_the_old_rows(spark):
+    store = WarehouseStore(spark, scratch())
+    users = spark.createDataFrame([(n, "a", "a@x", None, None, "male", None) for n in range(50)], schemas.USERS)
+    path = store.landing_path("users")
+    landing.load_full_refresh(users, path, "users", "2027-01-01 01:00:00")
+    store.publish_view("emails", "SELECT email FROM {users}")
+    broken = users.withColumn("name", F.when(F.col("user_id") == 40, F.raise_error(F.lit("lost connection"))).otherwise("b"))
+    try:
+        landing.load_full_refresh(broken, path, "users", "2027-01-02 01:00:00")
+    except Exception as error:
+        assert "lost connection" in str(error)
+    else:
+        raise AssertionError("the load must fail")
+    assert store.landing("users").where("name = 'a'").count() == 50 == landing.read_landing(spark, path, "users").count()
+    landing.load_full_refresh(users.limit(3), path, "users", "2027-01-03 01:00:00")
+    landing.load_append(users.limit(2), path, "users", "2027-01-03 02:00:00")
+    store.refresh_views()
+    assert store.landing("users").count() == 5 == spark.table("emails").count()
+
+
+def test_pairs_of_a_large_order_are_the_same_in_parts(spark):
+    from souk.plans.customers import product_pairs
+    fact = spark.createDataFrame([(order, product, "pending") for order, n in ((1, 30), (2, 2), (3, 1)) for product in range(n)],
+                                 "order_id bigint, product_key bigint, status string")
+    whole = sorted(product_pairs(fact).collect())
+    assert whole == sorted(product_pairs(fact, part=4).collect()) and len(whole) == 30 * 29 / 2
 
 
 def test_results_do_not_depend_on_partition_count(spark, small_dir):

@@ -30,6 +30,14 @@ def reader(spark, folder):
     return lambda t: source_table(spark, folder, t)
 
 
+def test_daily_ingest_lands_the_orders_of_the_last_day(spark, small_dir):
+    from souk.plans.jobs import daily_ingest_job
+    rows = {r.table: r for r in daily_ingest_job(spark, small_dir).collect()}
+    assert rows["orders"].landed > 0 and rows["order_items"].landed > 0
+    since = dt.date(2026, 12, 31)
+    assert rows["orders"].extracted == changed_orders(source_table(spark, small_dir, "orders"), since).count()
+
+
 def test_ingest_counts_add_up_and_land_one_stamp(spark, small_dir):
     store = WarehouseStore(spark, scratch())
     result = ingest.daily_ingest(spark, reader(spark, small_dir), store, "2026-12-01",

@@ -81,7 +81,7 @@ class CurrentFact:
         again = self._stored("changed_staging", self.lines.rows(touched).join(changed, "item_id", "left_semi"))
         their_orders = self.orders.rows(self.orders.ranges_of(again, "order_id"))
         kept = self.fact.rows(touched).join(changed, "item_id", "left_anti")
-        self.fact.write(kept.unionByName(marts.fact_orders(again, their_orders, products)), touched, until.isoformat())
+        self.fact.write(marts.fact_orders(again, their_orders, products).unionByName(kept), touched, until.isoformat())
 
 
 def refresh_fact(store: WarehouseStore, raw_orders: DataFrame, raw_order_items: DataFrame, products: DataFrame,

@@ -7,14 +7,13 @@ the first ``DEPTH`` of them form a region; with 40 trees, two sets of Jaccard
 similarity 0.8 miss each other in all but one region with a chance below
 3 in a million.
 
-Links are confirmed on the full sets in three passes, each over pairs that are
-not yet in one component: first a class and the region head it meets most
-often, then all heads and the neighbours with the longest common prefix (the
-order goes on with deeper hashes where a region is large), and at last the
-pairs of a region that still lie in different components, as far as their
-distance from what their family has in common lets them be similar. A large
-family of near copies thus takes a few comparisons per member, and no link
-between different components is lost.
+Links are confirmed on the full sets in two passes: first a class and the region
+centre it meets most often, then, for pairs not yet in one component, all centres it
+meets and its neighbours in two orders of every region. Neighbours have the longest
+common prefix of minimum hashes; the order goes on with deeper hashes where a region
+is large. A family of near copies thus takes a bounded number of comparisons per
+member, however large it is. In a crowded region, a class that is similar neither to
+a centre nor to any of its neighbours can stay apart from others that it resembles.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ TREES = 40
 DEPTH = 5
 LEAST_MEETINGS = 2
 REGION_ROWS = 1000
+OTHER_ORDER = 7
 HASHED_AT_ONCE = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -151,31 +151,26 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5, p
     classes = sketched.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("head"))
     heads = sketched.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-    rows = heads.select(F.col("doc_id").alias("id"), F.explode(F.arrays_zip("regions", "orders")).alias("r")).select(
-        "id", F.col("r.regions").alias("region"), F.col("r.orders").alias("order")).distinct()
-    shared = rows.groupBy("region").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # The order within a region goes on with the hashes of the next tree, or of one further on.
+    other = F.concat(F.slice("orders", OTHER_ORDER + 1, TREES - OTHER_ORDER), F.slice("orders", 1, OTHER_ORDER))
+    zipped = F.arrays_zip(F.col("regions").alias("region"), F.col("orders").alias("order"), other.alias("other"))
+    rows = heads.select(F.col("doc_id").alias("id"), F.explode(zipped).alias("r")).select(
+        "id", "r.region", "r.order", "r.other").distinct()
+    shared = rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(rows.join(shared, "region"), "regions")
 
-    to_first = (members.where("id <> first").groupBy(F.col("id").alias("b"), F.col("first").alias("a"))
-                .agg(F.count("*").alias("meetings")))
-    nearest = (to_first.where(F.col("meetings") >= LEAST_MEETINGS).groupBy("b")
+    to_centre = _to_centres(members)
+    nearest = (to_centre.where(F.col("meetings") >= LEAST_MEETINGS).groupBy("b")
                .agg(F.min_by("a", F.struct(-F.col("meetings"), "a")).alias("a")).select("a", "b"))
-    # A large region is ordered in parts that share one more minimum hash.
-    part = F.when(F.col("n") > REGION_ROWS, F.shiftright("order", 31)).otherwise(F.lit(0))
-    previous = F.lag("id").over(Window.partitionBy("region", part).orderBy("order", "id"))
-    neighbours = (members.select("id", previous.alias("before")).where("before is not null")
-                  .select(F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
-                  .groupBy("a", "b").agg(F.count("*").alias("meetings")))
 
     met = members.select("id").distinct().withColumnRenamed("id", "doc_id")
     wanted = docs.select("doc_id", text).join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stored(full_sets(wanted, text, words), "sets")
 
     joined = components(_confirmed(nearest, sets, percent))
-    more = _apart(to_first.select("a", "b").union(neighbours.select("a", "b")).distinct(), joined)
+    near = _neighbours(members, "order").union(_neighbours(members, "other"))
+    more = _apart(to_centre.select("a", "b").union(near).distinct(), joined)
     joined = components(_confirmed(more, sets, percent).union(joined.select("component", "id")))
-    rest = _possible_links(members, joined, sets, percent)
-    joined = components(_confirmed(rest, sets, percent).union(joined.select("component", "id")))
 
     grouped = (sketched.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
                .join(joined.withColumnRenamed("id", "head"), "head", "left"))
@@ -185,55 +180,29 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", words: int = 5, p
                           F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
 
 
-def _families(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """family, id, root: who meets whom in regions that hold several components.
+def _to_centres(members: DataFrame) -> DataFrame:
+    """Pairs of a class (b) and the centre of a region it is in (a), with the number of
+    such regions.
 
-    The most frequent root of a region names its family; whoever meets it often
-    enough belongs to the family, also while in another component.
+    The centre is the member that meets the most others over all trees. Among copies
+    that were edited independently, that is the one closest to their common origin.
     """
-    rooted = members.join(joined, "id", "left").select("region", "id", F.coalesce("component", "id").alias("root"))
-    main = (rooted.groupBy("region", "root").agg(F.count("*").alias("k")).groupBy("region")
-            .agg(F.max_by("root", F.struct("k", "root")).alias("family"), F.count("*").alias("roots"))
-            .where("roots > 1").select("region", "family"))
-    met = (rooted.join(main, "region").groupBy("family", "id", "root").agg(F.count("*").alias("meetings"))
-           .where(F.col("meetings") >= LEAST_MEETINGS).drop("meetings"))
-    mixed = (met.groupBy("family").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("rows"))
-             .where("low <> high").select("family", "rows"))
-    return met.join(mixed, "family")
-
-
-def _possible_links(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components of a family that can be similar enough.
-
-    Every member is compared with the shingles that most of its family holds,
-    not with every other member. Two members share at most the smaller of their
-    usual parts plus the rare shingles both hold, which rules out nearly all
-    pairs: the rest share rare shingles or are both close to the usual set.
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    centres = stored(members.select("id", "region").join(weights, "id").groupBy("region").agg(
+        F.max_by("id", F.struct("weight", -F.col("id"))).alias("a")), "centres")
+    return (members.select(F.col("id").alias("b"), "region").join(centres, "region").where("a <> b")
+            .groupBy("a", "b").agg(F.count("*").alias("meetings")))
+
+
+def _neighbours(members: DataFrame, order: str) -> DataFrame:
+    """Pairs (a, b) next to each other in a region: those with the longest common prefix.
+
+    A large region is ordered in parts that share one more minimum hash.
     """
-    rows = stored(_families(members, joined).join(sets.withColumnRenamed("doc_id", "id"), "id"), "families")
-    usual = (rows.select("family", "rows", F.explode("shingles").alias("s")).groupBy("family", "rows", "s")
-             .agg(F.count("*").alias("n")).where("2 * n > rows").groupBy("family").agg(F.collect_list("s").alias("usual")))
-    held = F.coalesce("usual", F.array().cast("array<bigint>"))
-    described = stored(rows.join(usual, "family", "left").select(
-        "family", "id", "root", F.size("shingles").alias("n"), F.size(F.array_intersect("shingles", held)).alias("common"),
-        F.array_except("shingles", held).alias("rare")), "described")
-
-    def enough(shared: Column, sizes: Column) -> Column:
-        return shared * (100 + percent) >= sizes * percent
-
-    other = described.select("family", *(F.col(c).alias(f"{c}_b") for c in ("id", "root", "n", "common", "rare")))
-    apart = F.col("root") != F.col("root_b")
-    usual_part, sizes = F.least("common", "common_b"), F.col("n") + F.col("n_b")
-    outside = described.where("root <> family")
-    by_rare = (outside.withColumn("s", F.explode("rare")).drop("rare")
-               .join(other.withColumn("s", F.explode("rare_b")).drop("rare_b"), ["family", "s"]).where(apart)
-               .groupBy("family", "id", "id_b", "n", "n_b", "common", "common_b").agg(F.count("*").alias("shared"))
-               .where(enough(usual_part + F.col("shared"), sizes)))
-    smallest = described.groupBy("family").agg(F.min("n").alias("smallest"))
-    by_usual = (outside.join(smallest, "family").where(enough(F.col("common"), F.col("n") + F.col("smallest")))
-                .drop("smallest", "rare").join(other.drop("rare_b"), "family").where(apart & enough(usual_part, sizes)))
-    return by_rare.select("id", "id_b").union(by_usual.select("id", "id_b")).select(
-        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+    part = F.when(F.col("n") > REGION_ROWS, F.shiftright(order, 31)).otherwise(F.lit(0))
+    before = F.lag("id").over(Window.partitionBy("region", part).orderBy(order, "id"))
+    return members.select("id", before.alias("before")).where("before is not null").select(
+        F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,34 @@ def test_groups_equal_brute_force(spark, documents):
         i: (group[i], len(sets[i]), group[i] == i) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("words", [2, 5])
+def test_a_large_family_of_copies_equals_all_pairs(spark, documents, words):
+    rng = random.Random(words)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    base = [rng.choice(vocabulary) for _ in range(200)]
+    texts = [" ".join(base)]
+    for edits in [1, 2, 3, 4, 6] * 70:
+        copy = list(base)
+        for _ in range(edits):
+            copy[rng.randrange(200)] = rng.choice(vocabulary)
+        texts.append(" ".join(copy))
+    texts += [" ".join(rng.choice(vocabulary) for _ in range(80)) for _ in range(50)]
+    split = [t.split() for t in texts]
+    sets = [{tuple(t[i:i + words]) for i in range(len(t) - words + 1)} for t in split]
+    group = list(range(len(texts)))
+
+    def root(i):
+        return i if group[i] == i else root(group[i])
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((root(i), root(j)))
+                group[high] = low
+    rows = near_duplicates.near_duplicate_groups(documents(texts), words=words).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: root(i) for i in range(len(texts))}
+
+
 def test_toxicity_learns_the_label(spark, documents):
     rng = random.Random(10)
     texts, labels = [None, "", _text(rng, 4000)], [0, 0, 0]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.plans import warehouse
@@ -104,6 +106,99 @@ GROUP BY a.p, b.p
 """)
 
 
+SPANS = (1, 7, 30, 90, 365)
+
+
+def customers_within(fact: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
+    """Per day and span: the customers with an order on that day or up to span - 1 days before.
+
+    A customer counts from each order day until the span is over or the next order
+    takes over. So every order day adds one and takes one away again, and the counts
+    are running sums over the days.
+    """
+    days = fact.where("status <> 'cancelled' and order_created_at is not null and user_key is not null").select(
+        "user_key", F.to_date("order_created_at").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_key").orderBy("day"))
+    counted = days.withColumn("next", following).withColumn("span_days", F.explode(F.lit([int(n) for n in spans])))
+    over = F.date_add("day", F.col("span_days"))
+    steps = counted.select("span_days", F.explode(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("step")), F.struct(F.least(over, "next").alias("day"), F.lit(-1).alias("step")))).alias("s"))
+    changes = steps.groupBy("span_days", "s.day").agg(F.sum("s.step").alias("change"))
+    every_day = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    every_day = every_day.withColumn("span_days", F.explode(F.lit([int(n) for n in spans])))
+    # One row per day and span.
+    so_far = Window.partitionBy("span_days").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return every_day.join(changes, ["day", "span_days"], "left").select(
+        "day", "span_days", F.sum(F.coalesce("change", F.lit(0))).over(so_far).alias("customers"))
+
+
+def customers_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers of the last day, week, month, quarter and year, for every day."""
+    return customers_within(warehouse.fact_orders(spark, folder))
+
+
+CUSTOMERS_IN_RANGE_SQL = _with_fact("""
+, placed AS (
+    SELECT DISTINCT user_key, CAST(order_created_at AS DATE) AS placed_on FROM fact
+    WHERE status <> 'cancelled' AND order_created_at IS NOT NULL
+), days AS (
+    SELECT CAST(unnest(generate_series(min(placed_on), max(placed_on), INTERVAL 1 DAY)) AS DATE) AS day FROM placed
+), spans AS (SELECT unnest([1, 7, 30, 90, 365]) AS span_days)
+SELECT day, span_days, count(DISTINCT user_key) AS customers
+FROM days CROSS JOIN spans LEFT JOIN placed ON placed_on <= day AND placed_on > day - span_days GROUP BY day, span_days
+""")
+
+
+def bursts(orders: DataFrame, lines: DataFrame, minutes: int = 60) -> DataFrame:
+    """Two or more orders of one customer, each at most ``minutes`` after the one before.
+
+    ``repeated_products`` are those on lines of at least two of the orders.
+    """
+    # A session ends when the gap has passed in full; an order exactly then still belongs to it.
+    session = F.session_window("created_at", f"{minutes} minutes 1 microsecond")
+    placed = F.sort_array(F.collect_list(F.struct("created_at", "order_id")))
+    found = orders.where("created_at is not null").groupBy("user_id", session).agg(
+        F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("orders"),
+        F.transform(placed, lambda o: o.order_id).alias("order_ids"),
+        F.sum(F.coalesce("shipping_fee", F.lit(0))).cast("decimal(20,2)").alias("shipping_fees")).where("orders > 1").drop("session_window")
+    products = lines.where("product_id is not null").select("order_id", "product_id").distinct()
+    repeated = (found.select("user_id", "started_at", F.explode("order_ids").alias("order_id")).join(products, "order_id")
+                .groupBy("user_id", "started_at", "product_id").agg(F.count("*").alias("n")).where("n > 1")
+                .groupBy("user_id", "started_at").agg(F.sort_array(F.collect_list("product_id")).alias("repeated_products")))
+    return found.join(repeated, ["user_id", "started_at"], "left").select(
+        "user_id", "started_at", "ended_at", "orders", "order_ids", "shipping_fees",
+        F.coalesce("repeated_products", F.array().cast("array<bigint>")).alias("repeated_products"))
+
+
+def order_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a customer places close together, to ship as one parcel or to question."""
+    return bursts(warehouse.stg_orders(spark, folder), warehouse.stg_order_items(spark, folder))
+
+
+ORDER_BURSTS_SQL = f"""
+WITH orders AS (SELECT * FROM (
+{reference_sql("stg_orders")}
+) AS o WHERE created_at IS NOT NULL), lines AS (
+{reference_sql("stg_order_items")}
+), marked AS (
+    SELECT *, coalesce(created_at > lag(created_at) OVER w + INTERVAL 60 MINUTE, true) AS starts
+    FROM orders WINDOW w AS (PARTITION BY user_id ORDER BY created_at, order_id)
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY created_at, order_id) AS burst FROM marked
+), repeated AS (
+    SELECT user_id, burst, product_id FROM numbered JOIN lines USING (order_id) WHERE product_id IS NOT NULL
+    GROUP BY user_id, burst, product_id HAVING count(DISTINCT order_id) > 1
+)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS orders,
+       list(order_id ORDER BY created_at, order_id) AS order_ids,
+       CAST(sum(coalesce(shipping_fee, 0)) AS DECIMAL(20,2)) AS shipping_fees,
+       coalesce((SELECT list(product_id ORDER BY product_id) FROM repeated AS r WHERE r.user_id = n.user_id AND r.burst = n.burst),
+                CAST([] AS BIGINT[])) AS repeated_products
+FROM numbered AS n GROUP BY user_id, burst HAVING count(*) > 1
+"""
+
+
 def seller_email_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers whose e-mails differ at most in case and surrounding white space."""
     shared = F.lower(F.btrim("email", F.lit(WHITE_SPACE)))

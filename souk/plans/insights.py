@@ -7,12 +7,16 @@
   its first delivered version, from the status history in the orders
   landing table.
 * ``seller_delivery_performance``: delivery times per seller.
+* ``revenue_subtotals``: revenue by month, root category and city at every level.
+* ``seller_assortment_gaps``: products that no longer sell, per seller and category.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from souk.plans import warehouse
 from souk.sources.tables import landing_table
@@ -97,6 +101,101 @@ GROUP BY w.root_id, c.name
 CATEGORY_TREE_REVENUE_SQL = _category_tree_sql()
 
 
+WHITE_SPACE = " \t\n\r\v\f"
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Unicode form NFC, which Spark has no function for."""
+    return text.str.normalize("NFC")
+
+
+def subtotals(fact: DataFrame, products: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders and revenue by month, root category and city, with every subtotal.
+
+    by_month, by_category and by_city tell which columns a row is split by, so a
+    subtotal differs from a group of unknown values. Lines are first summed per order
+    and root category, so the eight ways to split multiply orders and not lines.
+    """
+    places = users.select("city").distinct().select(
+        F.col("city").alias("written"), composed(F.lower(F.btrim("city", F.lit(WHITE_SPACE)))).alias("city"))
+    living = users.select(F.col("user_id").alias("user_key"), F.col("city").alias("written")).join(places, "written", "left").drop("written")
+    rooted = products.select(F.col("product_id").alias("product_key"), "category_id").join(
+        category_roots(categories), "category_id", "left").select("product_key", F.col("root_id").alias("root_category"))
+    sold = fact.where("status <> 'cancelled'").join(rooted, "product_key", "left")
+    per_order = sold.groupBy("order_id", "user_key", F.to_date(F.trunc("order_created_at", "month")).alias("month"), "root_category").agg(
+        F.sum("total_amount").alias("amount")).join(living, "user_key", "left")
+    by = ["month", "root_category", "city"]
+    split = [(F.grouping(c) == 0).alias(name) for c, name in zip(by, ("by_month", "by_category", "by_city"))]
+    return per_order.cube(*by).agg(*split, F.count_distinct("order_id").alias("orders"),
+                                   F.sum("amount").cast("decimal(33,2)").alias("revenue")).select(
+        "by_month", "by_category", "by_city", *by, "orders", "revenue")
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that can be opened level by level: month, root category, customer city."""
+    return subtotals(warehouse.fact_orders(spark, folder), *(
+        landing_table(spark, folder, t) for t in ("products", "categories", "users")))
+
+
+REVENUE_SUBTOTALS_SQL = f"""
+WITH RECURSIVE up AS (
+    SELECT category_id, category_id AS root_category, parent_id, [category_id] AS path FROM src_categories
+    UNION ALL
+    SELECT u.category_id, p.category_id, p.parent_id, list_append(u.path, p.category_id)
+    FROM up AS u JOIN src_categories AS p ON u.parent_id = p.category_id WHERE NOT list_contains(u.path, p.category_id)
+), roots AS (
+    SELECT category_id, root_category FROM up
+    WHERE parent_id IS NULL OR parent_id NOT IN (SELECT category_id FROM src_categories)
+), fact AS (
+{reference_sql("fact_orders")}
+), sold AS (
+    SELECT CAST(date_trunc('month', order_created_at) AS DATE) AS month, root_category,
+           nfc_normalize(lower(trim(u.city, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '))) AS city, order_id, total_amount
+    FROM fact LEFT JOIN src_products AS p ON p.product_id = product_key LEFT JOIN roots USING (category_id)
+    LEFT JOIN src_users AS u ON u.user_id = user_key WHERE status <> 'cancelled'
+)
+SELECT grouping(month) = 0 AS by_month, grouping(root_category) = 0 AS by_category, grouping(city) = 0 AS by_city,
+       month, root_category, city, count(DISTINCT order_id) AS orders, CAST(sum(total_amount) AS DECIMAL(33,2)) AS revenue
+FROM sold GROUP BY CUBE (month, root_category, city)
+"""
+
+
+def unsold_products(fact: DataFrame, stg_products: DataFrame, days: int = 90) -> DataFrame:
+    """Per seller and category: products on offer that nobody bought in the last ``days``
+    days, which end with the latest order. Cancelled orders are no sale, and products
+    without an active flag count as on offer."""
+    created = F.to_date("order_created_at")
+    recent = fact.where(created > F.date_sub(fact.agg(F.max(created)).scalar(), days))
+    sold = recent.where("status <> 'cancelled'").select(F.col("product_key").alias("product_id")).distinct().withColumn("sold", F.lit(True))
+    offered = stg_products.where("is_active is distinct from false").join(sold, "product_id", "left")
+    unsold = F.when(F.col("sold").isNull(), F.col("product_id"))
+    return offered.groupBy("seller_id", "category_id", "category_name").agg(
+        F.count("*").alias("products"), F.count(unsold).alias("unsold"),
+        F.sort_array(F.collect_list(unsold)).alias("unsold_products")).where("unsold > 0")
+
+
+def seller_assortment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each seller could take out of the catalogue."""
+    return unsold_products(warehouse.fact_orders(spark, folder), warehouse.stg_products(spark, folder))
+
+
+UNSOLD_PRODUCTS_SQL = f"""
+WITH fact AS (
+{reference_sql("fact_orders")}
+), products AS (
+{reference_sql("stg_products")}
+), sold AS (
+    SELECT DISTINCT product_key FROM fact WHERE status <> 'cancelled' AND product_key IS NOT NULL
+    AND CAST(order_created_at AS DATE) > (SELECT max(CAST(order_created_at AS DATE)) FROM fact) - 90
+)
+SELECT seller_id, category_id, category_name, count(*) AS products, count(*) FILTER (WHERE gap) AS unsold,
+       list(product_id ORDER BY product_id) FILTER (WHERE gap) AS unsold_products
+FROM (SELECT *, product_id NOT IN (SELECT product_key FROM sold) AS gap FROM products WHERE coalesce(is_active, true)) AS offered
+GROUP BY seller_id, category_id, category_name HAVING count(*) FILTER (WHERE gap) > 0
+"""
+
+
 def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per order that ever landed as delivered: its creation time, the
     update time of its first delivered version (first by load), and the

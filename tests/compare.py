@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = [
     "src_categories", "src_sellers", "src_users", "src_products", "src_orders", "src_order_items",
-    "raw_orders", "raw_order_items", "csv_users", "csv_orders", "csv_order_items",
+    "raw_orders", "raw_order_items", "raw_late_items", "csv_users", "csv_orders", "csv_order_items",
 ]
 
 

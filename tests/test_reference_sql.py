@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from souk.plans import customers, history, insights, io, quality, relational, scalars, validation, warehouse
+from souk.plans import arrivals, customers, history, insights, io, quality, relational, scalars, validation, warehouse
 from souk.warehouse.reference_sql import MODEL_INPUTS, reference_sql
 
 WAREHOUSE_MODELS = [m for m in MODEL_INPUTS]
@@ -66,6 +66,11 @@ PLANS = [
     (customers, "customer_cohort_retention", "COHORT_RETENTION_SQL"),
     (customers, "products_bought_together", "PRODUCT_PAIRS_SQL"),
     (customers, "seller_email_conflicts", "SELLER_EMAIL_CONFLICTS_SQL"),
+    (customers, "customers_in_range", "CUSTOMERS_IN_RANGE_SQL"),
+    (customers, "order_bursts", "ORDER_BURSTS_SQL"),
+    (arrivals, "late_arriving_lines", "LATE_LINES_SQL"),
+    (insights, "revenue_subtotals", "REVENUE_SUBTOTALS_SQL"),
+    (insights, "seller_assortment_gaps", "UNSOLD_PRODUCTS_SQL"),
     (history, "landing_reload_audit", "LANDING_RELOADS_SQL"),
     (insights, "category_tree_revenue", "CATEGORY_TREE_REVENUE_SQL"),
     (insights, "delivery_times", "DELIVERY_TIMES_SQL"),

@@ -83,6 +83,29 @@ def test_ingest_from_a_database_fetches_only_changes(spark, small_dir):
     assert counts["extracted", "*"] == sum(counts.values()) - counts["extracted", "*"]
 
 
+def test_an_order_changed_between_the_reads_waits_for_the_next_day(spark, small_dir):
+    since = dt.date(2026, 12, 1)
+
+    class Shop:
+        """Answers the query for lines after one more order has changed."""
+
+        def __call__(self, table):
+            return source_table(spark, small_dir, table)
+
+        def changed_orders(self, since):
+            orders = changed_orders(self("orders"), since)
+            last = orders.join(self("order_items"), "order_id", "left_semi").agg(F.max("order_id")).first()[0]
+            return orders.where(F.col("order_id") != last)
+
+        def changed_order_items(self, since):
+            return changed_order_items(self("order_items"), changed_orders(self("orders"), since))
+
+    shop, store = Shop(), WarehouseStore(spark, scratch())
+    loads = {t.table: t for t in ingest.daily_ingest(spark, shop, store, since).tables}
+    lines = changed_order_items(shop("order_items"), shop.changed_orders(since)).count()
+    assert 0 < loads["order_items"].extracted == lines < shop.changed_order_items(since).count()
+
+
 def test_empty_batch_keeps_old_landing_contents(spark, small_dir):
     store = WarehouseStore(spark, scratch())
     ingest.daily_ingest(spark, reader(spark, small_dir), store, full_load=True, loaded_at="2024-01-02 01:00:00")

@@ -25,7 +25,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from souk.config import build_session
-from souk.jobs import backfill, build, health, ingest, nightly
+from souk.jobs import archive, backfill, build, health, ingest, nightly
 from souk.quality.checks import CheckFailed
 from souk.operators.validation import ValidationError
 from souk.sinks.landing import write_landing
@@ -65,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("health", help="row counts, NULL keys and the revenue anomaly check")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--as-of", default=dt.date.today().isoformat())
+    p = sub.add_parser("archive", help="move outdated order and line versions out of the landing tables")
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--before", required=True, help="only rows loaded before this date move")
     p = sub.add_parser("nightly", help="ingest, build with tests, health checks")
     p.add_argument("--source", required=True)
     p.add_argument("--warehouse", required=True)
@@ -105,6 +108,10 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "health":
             result = health.health_checks(health.stored_tables(store), dt.date.fromisoformat(args.as_of))
             result.frame(spark).show(truncate=False)
+        elif args.job == "archive":
+            for table in archive.STAGED:
+                moved = archive.archive_table(store, table, dt.datetime.fromisoformat(args.before))
+                logging.getLogger("souk").info("%s: %d rows archived", table, moved)
         else:
             result = nightly.nightly_run(spark, _reader(spark, args), store,
                                          dt.date.fromisoformat(args.run_date))

@@ -22,19 +22,53 @@ ORDER_TIES = ["user_id", "status", "shipping_fee", "payment_method", "created_at
 LINE_TIES = ["order_id", "product_id", "quantity", "unit_price"]
 
 
+# The moves between statuses that can happen, also where loads missed steps in between.
+POSSIBLE_MOVES = {
+    "pending": ["confirmed", "shipped", "delivered", "cancelled", "returned"],
+    "confirmed": ["shipped", "delivered", "cancelled", "returned"],
+    "shipped": ["delivered", "returned"],
+    "delivered": ["returned"],
+    "cancelled": [],
+    "returned": [],
+}
+
+
+def _status_changes(raw_orders: DataFrame) -> DataFrame:
+    """The steps of ``status_steps``, and whether each came with an older version than the load before."""
+    valid = raw_orders.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
+    per_load = first_per_key(valid, ["order_id", "_loaded_at"],
+                             [F.col("updated_at").desc_nulls_last(), *asc_nulls_last(ORDER_TIES)])
+    loads = Window.partitionBy("order_id").orderBy("_loaded_at")
+    changed = F.lag("order_id").over(loads).isNull() | ~F.col("status").eqNullSafe(F.lag("status").over(loads))
+    late = F.col("updated_at") < F.lag("updated_at").over(loads)
+    return (per_load.withColumn("changed", changed).withColumn("late_version", late).where("changed")
+            .select("order_id", F.row_number().over(loads).alias("step"), "status", F.col("_loaded_at").alias("effective_at"),
+                    "late_version"))
+
+
 def status_steps(raw_orders: DataFrame) -> DataFrame:
     """(order_id, step, status, effective_at): every change of an order's staged status.
 
     Staging takes the newest load of an order, so the status after a load is that
     of the best row of the load itself. Loads that change nothing give no step.
     """
-    valid = raw_orders.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
-    per_load = first_per_key(valid, ["order_id", "_loaded_at"],
-                             [F.col("updated_at").desc_nulls_last(), *asc_nulls_last(ORDER_TIES)])
-    loads = Window.partitionBy("order_id").orderBy("_loaded_at")
-    changed = F.lag("order_id").over(loads).isNull() | ~F.col("status").eqNullSafe(F.lag("status").over(loads))
-    return (per_load.withColumn("changed", changed).where("changed")
-            .select("order_id", F.row_number().over(loads).alias("step"), "status", F.col("_loaded_at").alias("effective_at")))
+    return _status_changes(raw_orders).drop("late_version")
+
+
+def impossible_moves(raw_orders: DataFrame) -> DataFrame:
+    """Steps that no order can take, such as from delivered back to pending.
+
+    Steps without a known status are passed over. ``late_version`` tells an old version
+    that landed late (true) from a fault in the shop (false); it is NULL where a
+    version has no update time.
+    """
+    known = _status_changes(raw_orders).where(F.col("status").isin(*POSSIBLE_MOVES))
+    moves = known.withColumn("from_status", F.lag("status").over(Window.partitionBy("order_id").orderBy("step")))
+    possible = F.create_map(*(x for status, then in POSSIBLE_MOVES.items()
+                              for x in (F.lit(status), F.array(*map(F.lit, then)).cast("array<string>"))))
+    return moves.where((F.col("from_status") != F.col("status"))
+                       & ~F.array_contains(possible[F.col("from_status")], F.col("status"))).select(
+        "order_id", "step", "from_status", F.col("status").alias("to_status"), "effective_at", "late_version")
 
 
 def fulfilment_times(steps: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -65,6 +99,34 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return steps
 
 
+def status_path_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status moved in an impossible way."""
+    return impossible_moves(landing_table(spark, folder, "orders"))
+
+
+STATUS_PATH_BREACHES_SQL = """
+WITH per_load AS (
+    SELECT * FROM raw_orders WHERE order_id IS NOT NULL AND user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id, _loaded_at ORDER BY updated_at DESC NULLS LAST, user_id,
+        status NULLS LAST, shipping_fee NULLS LAST, payment_method NULLS LAST, created_at NULLS LAST) = 1
+), compared AS (
+    SELECT order_id, status, _loaded_at, updated_at < lag(updated_at) OVER loads AS late_version,
+           row_number() OVER loads = 1 OR status IS DISTINCT FROM lag(status) OVER loads AS changed
+    FROM per_load WINDOW loads AS (PARTITION BY order_id ORDER BY _loaded_at)
+), steps AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at) AS step FROM compared WHERE changed
+), moves AS (
+    SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY step) AS before
+    FROM steps WHERE status IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled', 'returned')
+)
+SELECT order_id, step, before AS from_status, status AS to_status, _loaded_at AS effective_at, late_version
+FROM moves
+WHERE before <> status AND (before IN ('cancelled', 'returned') OR status = 'pending'
+    OR (status = 'confirmed' AND before <> 'pending') OR (status = 'shipped' AND before = 'delivered')
+    OR (status = 'cancelled' AND before IN ('shipped', 'delivered')))
+"""
+
+
 def reloads(raw: DataFrame, table: str) -> DataFrame:
     """Per load of one landing table: its rows and those that repeat others of the day."""
     content = [c for c in raw.columns if c != "_loaded_at"]

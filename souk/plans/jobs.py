@@ -11,12 +11,14 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.config import fresh_dir
-from souk.jobs import build, health, incremental, ingest
+from souk.jobs import archive, build, health, incremental, ingest
 from souk.plans.io import source_reader
+from souk.sinks.landing import write_landing
 from souk.sinks.store import WarehouseStore
-from souk.sources.tables import source_table, table_path
+from souk.sources.tables import landing_table, source_table, table_path
 from souk.plans.quality import models_cte
 from souk.plans.validation import BATCH_VALIDATION_SQL
 
@@ -138,3 +140,39 @@ def incremental_fact_refresh(spark: SparkSession, folder: str, stamp: str | None
     at = dt.datetime.fromisoformat(stamp) if stamp else incremental.latest_stamp(raw_orders)
     store = WarehouseStore(spark, fresh_dir(spark, "refresh"))
     return incremental.refresh_fact(store, raw_orders, raw_items, source_table(spark, folder, "products"), at)
+
+
+def landing_archive(spark: SparkSession, folder: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """Archive outdated order and line versions in a copy of the landing tables.
+
+    One row per table and month of loads, with the rows that stay and those that moved.
+    """
+    store = WarehouseStore(spark, fresh_dir(spark, "archive"))
+    months = []
+    for table in archive.STAGED:
+        write_landing(landing_table(spark, folder, table), store.landing_path(table), table, "append")
+        archive.archive_table(store, table, dt.datetime.fromisoformat(cutoff))
+        months.append(archive.rows_by_month(store, table).select(F.lit(f"raw_{table}").alias("table"), "*"))
+    return months[0].unionByName(months[1])
+
+
+LANDING_ARCHIVE_SQL = """
+WITH orders AS (
+    SELECT _loaded_at, order_id IS NOT NULL AND user_id IS NOT NULL AS valid, row_number() OVER (
+        PARTITION BY order_id, user_id IS NULL ORDER BY _loaded_at DESC, updated_at DESC NULLS LAST, user_id, status NULLS LAST,
+        shipping_fee NULLS LAST, payment_method NULLS LAST, created_at NULLS LAST) AS place
+    FROM raw_orders
+), lines AS (
+    SELECT *, coalesce(item_id IS NOT NULL AND order_id IS NOT NULL AND quantity > 0 AND unit_price > 0, false) AS valid
+    FROM raw_order_items
+), placed AS (
+    SELECT 'raw_orders' AS "table", _loaded_at, valid, place FROM orders
+    UNION ALL
+    SELECT 'raw_order_items', _loaded_at, valid, row_number() OVER (PARTITION BY item_id, valid
+        ORDER BY _loaded_at DESC, order_id, product_id NULLS LAST, quantity, unit_price) FROM lines
+)
+SELECT "table", CAST(date_trunc('month', _loaded_at) AS DATE) AS load_month,
+       count(*) FILTER (WHERE _loaded_at >= TIMESTAMP '2026-01-01' OR (valid AND place = 1)) AS kept,
+       count(*) FILTER (WHERE NOT (_loaded_at >= TIMESTAMP '2026-01-01' OR (valid AND place = 1))) AS archived
+FROM placed GROUP BY ALL
+"""

@@ -6,11 +6,13 @@ previous valid one visible. "Latest" means last loaded, not last updated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.money import line_amount
-from souk.operators.dedup import latest_per_key
+from souk.operators.dedup import first_per_key
 from souk.operators.joins import lookup
 from souk.operators.ordering import asc_nulls_last
 
@@ -19,28 +21,29 @@ ORDER_COLUMNS = ["order_id", "user_id", "status", "shipping_fee", "payment_metho
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "line_total", "_loaded_at"]
 
 
-def stg_orders(raw_orders: DataFrame) -> DataFrame:
+def stg_orders(raw_orders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Orders with an id and a user, newest load per order.
 
     Ties on ``_loaded_at`` go to the greatest ``updated_at``, then the other
-    columns ascending, NULLs last.
+    columns ascending, NULLs last. With ``per``, such as a column with the month of
+    the load, there is one version for each of its values.
     """
     valid = raw_orders.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
     tiebreak = [F.col("updated_at").desc_nulls_last(),
                 *asc_nulls_last(["user_id", "status", "shipping_fee", "payment_method", "created_at"])]
-    return latest_per_key(valid, "order_id", "_loaded_at", tiebreak).select(*ORDER_COLUMNS)
+    return first_per_key(valid, ["order_id", *per], [F.col("_loaded_at").desc_nulls_last(), *tiebreak]).select(*ORDER_COLUMNS, *per)
 
 
-def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
+def stg_order_items(raw_order_items: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Valid lines (ids present, quantity and price above 0), newest load per
-    line, with the exact line total."""
+    line (and value of ``per``), with the exact line total."""
     valid = raw_order_items.where(
         F.col("item_id").isNotNull() & F.col("order_id").isNotNull()
         & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
-    latest = latest_per_key(valid, "item_id", "_loaded_at",
-                            asc_nulls_last(["order_id", "product_id", "quantity", "unit_price"]))
+    latest = first_per_key(valid, ["item_id", *per], [
+        F.col("_loaded_at").desc_nulls_last(), *asc_nulls_last(["order_id", "product_id", "quantity", "unit_price"])])
     return latest.withColumn("line_total", line_amount(F.col("quantity"), F.col("unit_price"))) \
-        .select(*ITEM_COLUMNS)
+        .select(*ITEM_COLUMNS, *per)
 
 
 def stg_products(products: DataFrame, categories: DataFrame) -> DataFrame:

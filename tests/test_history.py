@@ -54,3 +54,13 @@ def test_revenue_is_restated_after_late_changes(spark):
     products = spark.createDataFrame([], schemas.PRODUCTS)
     (row,) = history.restated_revenue(orders, items, products).collect()
     assert tuple(row) == (dt.date(2024, 1, 1), dt.date(2024, 1, 2), D("8.00"), D("7.00"), D("-1.00"))
+
+
+def test_impossible_moves_tell_late_versions_from_faults(spark):
+    loads = [T(2024, 1, d, 1) for d in range(1, 9)]
+    raw = landed(spark, "orders", [
+        order(1, loads[0], "pending"), order(4, loads[1], "delivered"), order(3, loads[2], "shipped"),
+        order(5, loads[3], "Lost"), order(6, loads[4], "returned"), order(7, loads[5], None), order(8, loads[6], "pending"),
+        order(1, loads[0], "cancelled", 2), order(2, loads[1], "cancelled", 2), order(1, loads[0], "pending", 3), order(2, loads[1], "returned", 3)])
+    assert sorted(map(tuple, history.impossible_moves(raw).collect())) == [
+        (1, 3, "delivered", "shipped", loads[2], True), (1, 7, "returned", "pending", loads[6], False)]

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from souk.plans import arrivals, customers, history, insights, io, quality, relational, scalars, validation, warehouse
+from souk.plans import arrivals, customers, history, identities, insights, io, jobs, quality, relational, scalars, statements, validation, warehouse
 from souk.warehouse.reference_sql import MODEL_INPUTS, reference_sql
 
 WAREHOUSE_MODELS = [m for m in MODEL_INPUTS]
@@ -75,6 +75,10 @@ PLANS = [
     (insights, "category_tree_revenue", "CATEGORY_TREE_REVENUE_SQL"),
     (insights, "delivery_times", "DELIVERY_TIMES_SQL"),
     (insights, "seller_delivery_performance", "SELLER_DELIVERY_PERFORMANCE_SQL"),
+    (history, "status_path_breaches", "STATUS_PATH_BREACHES_SQL"),
+    (identities, "customer_identities", "CUSTOMER_IDENTITIES_SQL"),
+    (statements, "seller_statements", "SELLER_STATEMENTS_SQL"),
+    (jobs, "landing_archive", "LANDING_ARCHIVE_SQL"),
 ]
 
 

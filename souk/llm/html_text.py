@@ -4,7 +4,8 @@ A streaming parser turns a page into lines, one per block of text, and counts
 the tags met on the way to each. Menus, page headers and footers, sidebars,
 notices, adverts, forms, comments of readers, scripts and styles carry no text.
 Forms and names in a class or id only hint at that: a part that holds most of the
-page's text, or its only article, is read all the same.
+page's text, or its only article, is read all the same. Within an article, only a
+name that says nothing else counts: "related-posts" does, "related-work" does not.
 The text-to-tag ratios of the lines are smoothed by a Gaussian and split into
 two clusters. The innermost part of the page that holds nearly all text of the
 dense cluster is the content, or the article it lies in. Without an article, the
@@ -15,6 +16,7 @@ All lines of the content are kept, short ones too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,15 +33,18 @@ BLOCKS = frozenset(
     "summary table tbody tfoot thead tr ul".split())
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav search section table ul ol dl".split())
 WITHOUT_TEXT = frozenset(
-    "aside audio button canvas datalist dialog footer head iframe math menu nav noframes noscript object script "
+    "annotation annotation-xml aside audio button canvas datalist dialog footer head iframe menu nav noframes noscript object script "
     "search select style svg template textarea title video".split())
 CELLS = frozenset(["td", "th"])
 ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 # Words in a class or id that mark a part as something other than the article.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
+MARK = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav|navbar|"
+        r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
+        r"subscribe|toolbar|widgets?)")
+MARKS = re.compile(rf"(?:^|[\s_-]){MARK}(?:$|[\s_-])", re.IGNORECASE)
+# Names of nothing but such words and words for the layout or what such parts list.
+LAYOUT = r"(?:area|articles?|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|media|posts?|section|slot|wrap|wrapper|\d+)"
+ONLY_MARKS = re.compile(rf"(?:^|\s)(?:{LAYOUT}[_-]+)*{MARK}(?:[_-]+(?:{MARK}|{LAYOUT}))*(?:$|\s)", re.IGNORECASE)
 READERS = re.compile(r"comments?|disqus", re.IGNORECASE)
 ARTICLES = ("article", "main")
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
@@ -52,7 +57,9 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, int]] = []
+        # Tag, part, whether it hides its text, its mark, and whether it lies in an article.
+        self.open: list[tuple[str, int, bool, int, bool]] = []
+        self.open_tags: Counter[str] = Counter()
         # Marked parts and the articles in them: the one around, kind and marks around; 0 is the page.
         self.marks: list[tuple[int, str, int]] = [(0, "page", 0)]
         self.parents, self.names = [-1], ["page"]
@@ -85,14 +92,13 @@ class PageLines(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID or tag not in CONTAINERS and tag not in WITHOUT_TEXT:
             return
-        part, hidden, mark = self.open[-1][1:] if self.open else (0, False, 0)
+        part, hidden, mark, inside = self.open[-1][1:] if self.open else (0, False, 0, False)
         if not hidden:
             named = {name: value or "" for name, value in attrs}
-            inside = any(name in ARTICLES for name, *_ in self.open)
             hidden = (tag in WITHOUT_TEXT or tag == "header" and not inside or named.get("role", "").lower() in ROLES
                       or "hidden" in named)
             names = f"{named.get('class', '')} {named.get('id', '')}"
-            found = MARKS.search(names)
+            found = (ONLY_MARKS if inside else MARKS).search(names)
             marks = self.marks[mark][2]
             if tag in ARTICLES:
                 if not (mark and found):
@@ -105,7 +111,8 @@ class PageLines(HTMLParser):
             self.parents.append(part)
             self.names.append(tag)
             part = len(self.parents) - 1
-        self.open.append((tag, part, hidden, mark))
+        self.open.append((tag, part, hidden, mark, inside or tag in ARTICLES))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -116,9 +123,11 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        # Also closes what was left open inside.
+        while self.open_tags[tag]:
+            closed = self.open.pop()[0]
+            self.open_tags[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_data(self, data: str) -> None:

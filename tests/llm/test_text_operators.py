@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -115,6 +116,24 @@ def test_headings_and_paragraphs_beside_the_longest_part_are_read():
     assert html_text.main_text(table) == f"Before\n{long.strip()}\nAfter"
 
 
+def test_articles_keep_sections_whose_names_only_contain_a_marked_word():
+    long = "A long paragraph of the page. " * 20
+    page = ("<body><article><h1>Title</h1><p>{long}</p><section id='social-impact'><p>It helps.</p></section>"
+            "<div class='related-work'><p>Others wrote too.</p></div><p>Where <math><mi>x</mi><mo>=</mo><mn>2</mn>"
+            "<annotation>x=2</annotation></math> holds.</p><div class='share-buttons'>Share</div><div class='big related-posts'>More"
+            "</div><div class='ad'>Buy</div></article></body>").replace("{long}", long)
+    assert html_text.main_text(page) == f"Title\n{long.strip()}\nIt helps.\nOthers wrote too.\nWhere x=2 holds."
+
+
+def test_unclosed_parts_take_time_in_line_with_the_page():
+    def seconds(parts):
+        page = "<body><article>" + "<div><p>Some text.</p></form>" * parts
+        start = time.process_time()
+        assert html_text.main_text(page).count("\n") == parts - 1
+        return time.process_time() - start
+    assert min(seconds(32_000) for _ in range(2)) < 12 * min(seconds(4_000) for _ in range(3))
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = {r.page_id: r for r in html_text.with_main_text(pages).collect()}

@@ -5,7 +5,8 @@ breaks, punctuation and case don't hide a copy. By the q-gram lemma, a region
 that matches an item of m characters with at most e edits shares at least
 m + 1 - q (e + 1) of its q-grams, all near one diagonal. Shared q-grams are
 counted in overlapping bands of diagonals; only bands that reach that bound
-are aligned, within the band, which decides.
+are aligned, within the band, which decides. Items shorter than one q-gram are
+looked up as whole words, without edits.
 
 Benchmark items go to the executors in blocks of bounded size, so a large
 benchmark takes more passes and not more memory.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from souk.llm.arrow_columns import chunks
@@ -27,6 +29,8 @@ from souk.llm.arrow_columns import chunks
 GRAM = 12
 CHARACTERS_PER_EDIT = 20
 BLOCK_CHARACTERS = 8 << 20
+# Shared q-grams counted at once. Texts that repeat themselves share very many with an item that does.
+MEETINGS = 1 << 20
 _FILTER_BITS = 24
 _words = re.compile(r"\w+").findall
 
@@ -89,6 +93,11 @@ class BenchmarkBlock:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(item_id, text) for item_id, text in items if len(text) >= GRAM]
+        # By number of words, then text.
+        self.short: dict[int, dict[str, list]] = {}
+        for item_id, text in items:
+            if 0 < len(text) < GRAM:
+                self.short.setdefault(text.count(" ") + 1, {}).setdefault(text, []).append(item_id)
         lengths = np.array([len(text) for _, text in self.items], dtype=np.int64)
         self.edits = np.array([edits_allowed(n) for n in lengths], dtype=np.int64)
         self.least = lengths + 1 - GRAM * (self.edits + 1)
@@ -113,22 +122,46 @@ class BenchmarkBlock:
         if not len(at):
             return
         ends = np.cumsum(counts)
+        cuts = np.unique(np.searchsorted(ends, np.arange(MEETINGS, ends[-1], MEETINGS)))
+        keys, shared = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for some in zip(*(np.split(values, cuts) for values in (at, low, counts))):
+            more, times = np.unique(self.band_keys(*some), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
+            shared = np.bincount(place, np.concatenate([shared, times]), len(keys)).astype(np.int64)
+        items = keys >> 32
+        enough = shared >= self.least[items]
+        for i, start in zip(items[enough].tolist(), ((keys[enough] & 0xFFFFFFFF) - (1 << 31)).tolist()):
+            step = int(self.edits[i]) + 1
+            yield i, start * step, start * step + 2 * step - 1
+
+    def band_keys(self, at: np.ndarray, low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Item and band, as one number, of each q-gram that the text shares at the places ``at``."""
+        ends = np.cumsum(counts)
+        if not len(ends):
+            return ends
         posting = np.repeat(low - (ends - counts), counts) + np.arange(ends[-1])
         item = self.item[posting]
-        diagonal = np.repeat(at, counts) - self.place[posting]
         # Bands are 2 (e + 1) diagonals wide and start every e + 1, so any e + 1
         # neighbouring diagonals lie together in one of them.
-        step = self.edits[item] + 1
-        band = np.floor_divide(diagonal, step)
-        keys = np.concatenate([np.stack([item, band]), np.stack([item, band - 1])], axis=1)
-        (items, starts), shared = np.unique(keys, axis=1, return_counts=True)
-        for i, start in zip(items[shared >= self.least[items]], starts[shared >= self.least[items]]):
-            step = int(self.edits[i]) + 1
-            yield int(i), int(start) * step, int(start) * step + 2 * step - 1
+        band = np.floor_divide(np.repeat(at, counts) - self.place[posting], self.edits[item] + 1)
+        key = (item << 32) + band + (1 << 31)
+        return np.concatenate([key, key - 1])
+
+    def short_matches(self, text: str) -> dict:
+        """The characters before the first copy of each short item."""
+        found: dict = {}
+        if not self.short:
+            return found
+        places = [match.span() for match in re.finditer(r"[^ ]+", text)]
+        for n, wanted in self.short.items():
+            for (begin, _), (_, end) in zip(places, places[n - 1:]):
+                for item_id in wanted.get(text[begin:end], ()) if end - begin < GRAM else ():
+                    found.setdefault(item_id, begin)
+        return found
 
     def matches(self, text: str) -> list[tuple[int, int, int]]:
         """(item id, edits, words before the copy) of every item in ``text``, once."""
-        best: dict[int, tuple[int, int]] = {}
+        best = {item_id: (0, begin) for item_id, begin in self.short_matches(text).items()}
         for i, first, last in self.bands(text):
             item_id, item = self.items[i]
             most = int(self.edits[i])
@@ -144,7 +177,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text: str = "text") ->
     """doc_id, item_id, edits and first_word for every item that a document contains.
 
     ``items`` has item_id and text. Documents without a match, null texts, and
-    items of fewer than 12 characters give no rows. ``first_word`` is about the
+    items without a word give no rows. Repeated rows of a document give repeated rows. ``first_word`` is about the
     number of words before the copy.
     """
     spark = docs.sparkSession
@@ -153,7 +186,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text: str = "text") ->
     read = docs.select("doc_id", text).where(F.col(text).isNotNull())
     schema = StructType([docs.schema["doc_id"], items.schema["item_id"],
                          StructField("edits", LongType()), StructField("first_word", LongType())])
-    types = pa.schema([(name, kind) for name, kind in zip(schema.names, [pa.int64()] * 4)])
+    types = to_arrow_schema(schema)
     found = None
     for block in range(blocks):
         own = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -216,3 +217,47 @@ def test_benchmark_items_are_found_with_edits_only(spark, documents):
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(documents(docs), bench).collect()}
     assert found == {(i, i) for i in range(12)}
     assert decontamination.benchmark_matches(documents(docs), bench.limit(0)).count() == 0
+
+
+def fewest_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` most like it, over all parts."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(item, 1):
+        new = [i]
+        for k, other in enumerate(text):
+            new.append(min(row[k] + (letter != other), row[k + 1] + 1, new[k] + 1))
+        row = new
+    return min(row)
+
+
+def test_benchmark_matches_equal_a_search_of_every_part():
+    rng = random.Random(8)
+    items = [(n, " ".join(rng.choice(["ab", "abc", "bca", "ca", "b"]) for _ in range(rng.randrange(4, 40)))) for n in range(60)]
+    items = [(n, text) for n, text in items if len(text) >= decontamination.GRAM]
+    block, hits = decontamination.BenchmarkBlock(items), 0
+    for _ in range(80):
+        text = rng.choice(items)[1]
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", "x", text[at] + "c"]) + text[at + 1:]
+        text = "ab " * rng.randrange(20) + text + " ca b" * rng.randrange(20)
+        expected = {n for n, item in items if fewest_edits(item, text) <= decontamination.edits_allowed(len(item))}
+        assert {n for n, *_ in block.matches(text)} == expected
+        hits += len(expected)
+    assert hits > 40
+
+
+def test_short_items_are_found_as_whole_words(spark, documents):
+    bench = spark.createDataFrame([("a", "Four words"), ("b", "our wor"), ("c", "42"), ("d", "?!"), ("e", None)], "item_id string, text string")
+    docs = documents(["Here are four  WORDS, 42 of them.", "fourwords 421", None, "42"])
+    rows = decontamination.benchmark_matches(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.edits, r.first_word) for r in rows} == {(0, "a", 0, 2), (0, "c", 0, 4), (3, "c", 0, 0)}
+
+
+def test_repeated_words_are_counted_in_bounded_memory():
+    block = decontamination.BenchmarkBlock([(1, "again " * 99 + "again")])
+    tracemalloc.start()
+    assert [match[:2] for match in block.matches("again " * 60_000)] == [(1, 0)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20

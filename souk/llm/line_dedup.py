@@ -50,13 +50,14 @@ def line_windows(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS
             .where("w is not null").select("doc_id", "text_hash", "w.first", "w.after", "w.digest"))
 
 
-def without_repeated_passages(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, plus ``removed_lines``.
+def without_repeated_passages(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS,
+                              removed_lines: str = "removed_lines") -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, plus ``removed_lines``, the number of lines cut.
 
     Rows with the same doc_id count as one document, so they take nothing from
     each other. Rows with a null doc_id or a null text stay as they are. A text
-    that consists of repeated passages only becomes empty. Columns named
-    ``removed_lines`` are replaced; all others pass through.
+    that consists of repeated passages only becomes empty. A column named
+    ``removed_lines`` is replaced; all others pass through, whatever their names.
     """
     windows = stored(line_windows(docs.where(F.col("doc_id").isNotNull()).select("doc_id", text), text, min_chars), "windows")
     repeated = (windows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
@@ -64,15 +65,17 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", min_chars: in
     held = windows.join(repeated, "digest").where("doc_id <> keeper")
     removed = (held.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
                .agg(F.collect_set(F.struct("first", "after")).alias("held")))
-    marked = docs.drop("removed_lines").join(
-        removed, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64(text) == F.col("of_text")), "left")
-    lines = marked.select("*", F.when(F.col("held").isNotNull(), F.split(text, "\n")).alias("all_lines"))
+    # The input's columns stay together in one, so that none can clash with those added here.
+    row = F.col("row")
+    marked = docs.select(F.struct("*").alias("row")).join(
+        removed, (row["doc_id"] == F.col("of_doc")) & (F.xxhash64(row[text]) == F.col("of_text")), "left")
+    lines = marked.select("row", "held", F.when(F.col("held").isNotNull(), F.split(row[text], "\n")).alias("all_lines"))
     gone = F.flatten(F.transform("held", lambda w: F.sequence(w["first"], w["after"] - 1)))
-    kept = lines.select("*", F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), gone).alias("kept_lines"))
+    kept = lines.select("row", "all_lines", F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), gone).alias("kept_lines"))
     shorter = F.array_join(F.transform("kept_lines", lambda i: F.get("all_lines", i)), "\n")
     return kept.select(
-        *(F.coalesce(shorter, F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns if c != "removed_lines"),
-        F.coalesce(F.size("all_lines") - F.size("kept_lines"), F.lit(0)).alias("removed_lines"))
+        *((F.coalesce(shorter, row[c]) if c == text else row[c]).alias(c) for c in docs.columns if c != removed_lines),
+        F.coalesce(F.size("all_lines") - F.size("kept_lines"), F.lit(0)).alias(removed_lines))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,18 @@ def test_a_table_without_rows_gives_none(spark, odd_documents, name):
     assert PER_ROW[name](spark, odd_documents.limit(0)).collect() == []
 
 
+def test_no_column_name_disturbs_the_cutting_of_passages(spark):
+    passage = "A sentence that both documents hold, long enough to count. " * 4
+    names = ["row", "held", "all_lines", "kept_lines", "of_doc", "of_text", "removed_lines", "first", "w", "digest", "with space"]
+    docs = spark.createDataFrame([(1, passage, 10), (2, f"own\n{passage}", 10)], "doc_id long, text string, n_chars long").select(
+        "*", *(F.lit(name).alias(name) for name in names))
+    rows = {r.doc_id: r.asDict() for r in line_dedup.without_repeated_passages(docs, removed_lines="cut").collect()}
+    assert [(rows[n]["text"], rows[n]["cut"]) for n in (1, 2)] == [(passage, 0), ("own", 1)]
+    assert all(rows[2][name] == name for name in names)
+    staged = corpus_pipeline.without_repeated_lines(spark, docs, "").where("doc_id = 2").first().asDict()
+    assert staged == {"doc_id": 2, "text": "own", "n_chars": 3} | {name: name for name in names}
+
+
 def test_benchmark_search_passes_over_odd_rows(spark, odd_documents):
     assert decontamination.benchmark_matches(odd_documents, _items(spark)).collect() == []
     assert decontamination.benchmark_matches(odd_documents.limit(0), _items(spark)).collect() == []

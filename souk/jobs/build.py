@@ -24,7 +24,7 @@ from souk.quality.warehouse_tests import WAREHOUSE_TESTS
 from souk.sinks.counted import write_counted
 from souk.sinks.store import WarehouseStore
 from souk.warehouse import marts, reports
-from souk.warehouse.views import STAGING_VIEW_SQL
+from souk.warehouse.views import STAGING_VIEW_SQL, VERSIONED
 
 LAYERS = {
     "staging": ["stg_orders", "stg_order_items", "stg_products", "stg_users"],
@@ -60,10 +60,19 @@ def store_staging(store: WarehouseStore) -> list[tuple[str, str, int]]:
     return _write_all(store, "staging", publish_staging(store))
 
 
+def row_count(store: WarehouseStore, name: str, view: DataFrame) -> DataFrame:
+    """The rows of a staging view. Where it has one row per key, only the keys are
+    shuffled, not whole versions to find the latest."""
+    rows = F.count(F.lit(1))
+    if name in VERSIONED:
+        table, key, valid = VERSIONED[name]
+        view, rows = store.landing(table).where(valid), F.count_distinct(key)
+    return view.agg(F.lit(name).alias("model"), rows.alias("rows"))
+
+
 def build_staging(store: WarehouseStore) -> list[tuple[str, str, int]]:
     """Publish the four staging views, then count them in one job."""
-    parts = [df.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("rows"))
-             for name, df in publish_staging(store).items()]
+    parts = [row_count(store, name, df) for name, df in publish_staging(store).items()]
     counted = parts[0]
     for part in parts[1:]:
         counted = counted.unionByName(part)

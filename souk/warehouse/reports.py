@@ -51,12 +51,12 @@ def rpt_daily_revenue(fact: DataFrame, dim_date: DataFrame, dim_products: DataFr
     """
     lines = _not_cancelled(fact).select("order_id", "product_key", "date_key", "status",
                                         "payment_method", "quantity", "total_amount", "shipping_fee")
-    days = F.broadcast(dim_date.select("date_key", "full_date", "year", "month", "quarter", "day_name",
-                                       "is_weekend", "week_of_year"))
     products = dim_products.select(F.col("product_key").alias("p_key"), "category_name")
-    joined = lines.join(days, "date_key").join(products, F.col("product_key") == F.col("p_key"))
-    groups = ["full_date", "year", "month", "quarter", "day_name", "is_weekend", "week_of_year",
-              "category_name", "status", "payment_method"]
+    groups = ["date_key", "category_name", "status", "payment_method"]
+    # Whole groups are dealt out, a small part of one day each, so lines move only once.
+    # Without the category in the deal, an order's lines stay side by side and compress well.
+    joined = lines.join(products, F.col("product_key") == F.col("p_key")).drop("product_key", "p_key") \
+        .repartition("date_key", "status", "payment_method")
     daily = joined.groupBy(*groups).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_items_sold"),
@@ -64,6 +64,9 @@ def rpt_daily_revenue(fact: DataFrame, dim_date: DataFrame, dim_products: DataFr
         F.sum("shipping_fee").alias("total_shipping_fees"),
         mean_of("total_amount").alias("avg_order_value"),
     )
+    days = F.broadcast(dim_date.select("date_key", "full_date", "year", "month", "quarter", "day_name",
+                                       "is_weekend", "week_of_year"))
+    daily = daily.join(days, "date_key")
     order = [F.col("full_date").asc_nulls_first(), F.col("status").asc_nulls_first(),
              F.col("payment_method").asc_nulls_first()]
     daily = rolling_mean(daily, ["category_name"], order, "gross_revenue", 6, "revenue_7d_rolling_avg")

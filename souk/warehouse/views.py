@@ -8,28 +8,35 @@ two to the same rows. ``{name}`` placeholders are the landing relations.
 
 from __future__ import annotations
 
+# Per model that keeps the latest version: its landing table, its key and the rows that count.
+VERSIONED = {
+    "stg_orders": ("orders", "order_id", "order_id IS NOT NULL AND user_id IS NOT NULL"),
+    "stg_order_items": ("order_items", "item_id",
+                        "item_id IS NOT NULL AND order_id IS NOT NULL AND quantity > 0 AND unit_price > 0"),
+}
+
 STAGING_VIEW_SQL = {
-    "stg_orders": """
+    "stg_orders": f"""
 SELECT order_id, user_id, status, shipping_fee, payment_method, created_at, updated_at, _loaded_at
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY order_id
         ORDER BY _loaded_at DESC, updated_at DESC NULLS LAST, user_id ASC NULLS LAST, status ASC NULLS LAST,
                  shipping_fee ASC NULLS LAST, payment_method ASC NULLS LAST, created_at ASC NULLS LAST) AS __rn
-    FROM {orders}
-    WHERE order_id IS NOT NULL AND user_id IS NOT NULL
+    FROM {{orders}}
+    WHERE {VERSIONED["stg_orders"][2]}
 ) AS versions
 WHERE __rn = 1
 """,
-    "stg_order_items": """
+    "stg_order_items": f"""
 SELECT item_id, order_id, product_id, quantity, unit_price, quantity * unit_price AS line_total, _loaded_at
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY item_id
         ORDER BY _loaded_at DESC, order_id ASC NULLS LAST, product_id ASC NULLS LAST, quantity ASC NULLS LAST,
                  unit_price ASC NULLS LAST) AS __rn
-    FROM {order_items}
-    WHERE item_id IS NOT NULL AND order_id IS NOT NULL AND quantity > 0 AND unit_price > 0
+    FROM {{order_items}}
+    WHERE {VERSIONED["stg_order_items"][2]}
 ) AS versions
 WHERE __rn = 1
 """,

@@ -118,6 +118,16 @@ def test_return_rate_counts_lines_and_shipping_repeats(spark):
     assert daily.total_shipping_fees == D("45.00") and daily.total_orders == 1
 
 
+def test_daily_report_moves_lines_once(spark):
+    fact, products = _fact(spark, [(1, 1, 7, 1, D("10.00"), T(2024, 3, 2))])
+    stored = spark.createDataFrame(fact.collect(), fact.schema)
+    report = reports.rpt_daily_revenue(stored, calendar(spark), products)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("hashpartitioning(date_key" in line for line in dealt)
+    assert not any("order_id" in line or "full_date" in line for line in dealt)
+
+
 def test_rolling_mean_spans_seven_rows(spark):
     rows = [(D(v), T(2024, 1, 1 + v)) for v in range(8)]
     df = spark.createDataFrame([(1, r[1].date(), r[0]) for r in rows], "c bigint, d date, v decimal(33,2)")

@@ -163,6 +163,16 @@ def test_layer_builds_read_what_earlier_layers_left(spark, small_dir):
     assert not store.has_table("rpt_daily_revenue")
 
 
+def test_staging_counts_move_only_keys(spark, small_dir):
+    store = WarehouseStore(spark, scratch(), landing_paths={
+        "orders": f"{small_dir}/raw_orders.parquet", "order_items": f"{small_dir}/raw_order_items.parquet",
+        **{t: f"{small_dir}/src_{t}.parquet" for t in ("users", "sellers", "categories", "products")}})
+    counted = {model: n for model, _, n in build.build_layer(store, "staging")}
+    for name, view in build.staging_models(store).items():
+        assert counted[name] == view.count()
+        assert "Window" not in build.row_count(store, name, view)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_command_line_build_reports_test_failures(spark, small_dir):
     root = scratch()
     store = WarehouseStore(spark, root)
